@@ -1,0 +1,29 @@
+"""Size-checked broadcast joins.
+
+A side is broadcast only after counting it against an explicit row bound; a
+larger side falls back to a shuffle join (sort-merge or shuffled hash, as the
+planner and adaptive execution decide). Counting a dimension table is a cheap
+job: the scan reads no columns and parquet answers from its footers.
+"""
+
+from __future__ import annotations
+
+import logging
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+log = logging.getLogger(__name__)
+
+# Rows a broadcast side may hold. A staff roster or a flight calendar is far
+# below this; a reservation or ticket table at scale is far above it.
+DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """Return ``df`` with a broadcast hint if it has at most ``max_rows`` rows."""
+    n = df.count()
+    if n <= max_rows:
+        return F.broadcast(df)
+    log.info("not broadcasting a side of %d rows (bound %d)", n, max_rows)
+    return df
