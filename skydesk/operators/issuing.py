@@ -240,6 +240,19 @@ def current_tickets(tickets: DataFrame, new_tickets: DataFrame) -> DataFrame:
     )
 
 
+def count_by_outcome(resolved: DataFrame) -> DataFrame:
+    """Requests per final outcome, one row for each of the six, zeros included.
+
+    A pivot on the fixed outcome list is one global aggregation with partial
+    counts per task; its single row is unpivoted back into six rows.
+    """
+    pivoted = resolved.groupBy().pivot("outcome", FINAL_OUTCOMES).count()
+    stacked = ", ".join(f"'{o}', `{o}`" for o in FINAL_OUTCOMES)
+    return pivoted.selectExpr(f"stack({len(FINAL_OUTCOMES)}, {stacked}) AS (outcome, n)").select(
+        "outcome", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n_requests")
+    )
+
+
 def competing_request_groups(classified: DataFrame) -> DataFrame:
     """Reservations with two or more ELIGIBLE requests: size, winner and tie flag.
 

@@ -64,16 +64,8 @@ def competing_request_groups(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def outcome_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Requests per final outcome; all six outcomes appear, zeros included.
-
-    A pivot on the fixed outcome list gives one row in a single aggregation
-    (partial counts per task), which is then turned back into six rows.
-    """
-    pivoted = _resolved(spark, base_dir).groupBy().pivot("outcome", ops.FINAL_OUTCOMES).count()
-    stacked = ", ".join(f"'{o}', `{o}`" for o in ops.FINAL_OUTCOMES)
-    return pivoted.selectExpr(f"stack({len(ops.FINAL_OUTCOMES)}, {stacked}) AS (outcome, n)").select(
-        "outcome", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n_requests")
-    )
+    """Requests per final outcome; all six outcomes appear, zeros included."""
+    return ops.count_by_outcome(_resolved(spark, base_dir))
 
 
 def outcome_counts_by_staff(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -50,7 +50,7 @@ def write_ticket_batch(new_tickets: DataFrame, path: str, batch_id: int) -> None
     write_batch(new_tickets.select(*TICKET_COLUMNS), path, batch_id)
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -59,7 +59,7 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
 
 def list_batch_ids(spark: SparkSession, path: str) -> list[int]:
     """Batch numbers present under ``path`` (folder names only, no data read)."""
-    if not _path_exists(spark, path):
+    if not path_exists(spark, path):
         return []
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
