@@ -1,9 +1,16 @@
 """Size-checked broadcast joins.
 
-A side is broadcast only after counting it against an explicit row bound; a
-larger side falls back to a shuffle join (sort-merge or shuffled hash, as the
-planner and adaptive execution decide). Counting a dimension table is a cheap
-job: the scan reads no columns and parquet answers from its footers.
+A side is broadcast only after its row count is checked against an explicit
+bound; a larger side falls back to a shuffle join (sort-merge or shuffled
+hash, as the planner and adaptive execution decide).
+
+The count is taken on ``bound_by``: the table the side is derived from by
+filters, projections or de-duplication, which can only lower the row count,
+so the table's count is a proven upper bound for the side. Counting a parquet
+table reads no column data (row counts come from the file footers), and each
+table's count is remembered per session by the plan's semantic hash and its
+input files (a rewrite produces new file names), so a job that joins the same
+dimension several times counts it once.
 """
 
 from __future__ import annotations
@@ -19,11 +26,27 @@ log = logging.getLogger(__name__)
 # below this; a reservation or ticket table at scale is far above it.
 DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
 
+_COUNTS: dict[tuple, int] = {}
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
-    """Return ``df`` with a broadcast hint if it has at most ``max_rows`` rows."""
-    n = df.count()
+
+def row_count(df: DataFrame) -> int:
+    """Row count of ``df``, remembered per session for an identical plan over the same files."""
+    key = (id(df.sparkSession), df.semanticHash(), tuple(sorted(df.inputFiles())))
+    if key not in _COUNTS:
+        if len(_COUNTS) > 4096:
+            _COUNTS.clear()
+        _COUNTS[key] = df.count()
+    return _COUNTS[key]
+
+
+def broadcast_if_small(
+    df: DataFrame,
+    max_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+    bound_by: DataFrame | None = None,
+) -> DataFrame:
+    """``df`` with a broadcast hint if ``bound_by`` (default ``df``) has at most ``max_rows`` rows."""
+    n = row_count(df if bound_by is None else bound_by)
     if n <= max_rows:
         return F.broadcast(df)
-    log.info("not broadcasting a side of %d rows (bound %d)", n, max_rows)
+    log.info("not broadcasting a side of up to %d rows (bound %d)", n, max_rows)
     return df

@@ -1,0 +1,89 @@
+"""Hot keys: finding them with a bounded summary and spreading them with salts.
+
+A single reservation, desk or flight may hold a large share of a table. A
+shuffle join or a grouped operator that co-locates such a key puts all of its
+rows into one task. Here such keys are found and split:
+
+1. Candidates: Spark's frequent-items summary (Misra-Gries counters,
+   ``freqItems``) returns, in one aggregation pass whose per-task state is at
+   most ``1/share`` counters, a superset of every key holding at least
+   ``share`` of the rows. At most ``1/share`` candidates come back.
+2. Verification: the rows of the candidates (found with a broadcast
+   semi-join, map side) are counted exactly with a grouped aggregate that
+   combines map side, so at most one row per candidate and task is shuffled.
+   A key is hot when it holds at least ``min_rows`` rows.
+3. Salting: a hot key with ``n`` rows gets ``ceil(n / min_rows)`` salts
+   (at most ``MAX_SALTS``). Rows of the big side take one salt each, from a
+   hash of their own columns; the dimension row of a hot key is repeated once
+   per salt. Joining on (key, salt) then spreads a hot key over as many tasks
+   as it has salts, while a cold key keeps the single salt 0.
+
+The salt table has at most ``1/share`` rows, which is the proven bound that
+lets it be broadcast; the repeated dimension rows number at most
+``MAX_SALTS`` per hot key. Salts only place rows; every row still meets its
+own key's dimension row, so results are exact whatever the salt count.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# A key may be hot if it holds at least this share of the rows; at most
+# 1 / HOT_SHARE = 10,000 candidates are examined.
+HOT_SHARE = 0.0001
+# Rows of one key that one task handles comfortably; keys above it are split.
+MIN_HOT_ROWS = 100_000
+# Upper bound on the salts of one key (the repeat factor of its dimension row).
+MAX_SALTS = 1024
+
+SALT = "_salt"
+N_SALTS = "_n_salts"
+
+
+def hot_candidates(df: DataFrame, key: str, share: float = HOT_SHARE) -> DataFrame:
+    """Superset of the values of ``key`` holding at least ``share`` of the rows.
+
+    One column named ``key``; at most ``1/share`` rows, each value once.
+    """
+    summary = df.select(key).where(F.col(key).isNotNull()).stat.freqItems([key], share)
+    return summary.select(F.explode(f"{key}_freqItems").alias(key))
+
+
+def hot_key_salts(
+    df: DataFrame, key: str, share: float = HOT_SHARE, min_rows: int = MIN_HOT_ROWS
+) -> DataFrame:
+    """``(key, _n_salts)`` for the hot values of ``key``; at most ``1/share`` rows."""
+    candidates = F.broadcast(hot_candidates(df, key, share))
+    counts = (
+        df.select(key)
+        .join(candidates, key, "left_semi")
+        .groupBy(key)
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    return counts.where(F.col("_n") >= F.lit(min_rows)).select(
+        key,
+        F.least(F.ceil(F.col("_n") / F.lit(min_rows)), F.lit(MAX_SALTS)).cast("int").alias(N_SALTS),
+    )
+
+
+def _salt_counts(df: DataFrame, salts: DataFrame, key: str) -> DataFrame:
+    return df.join(F.broadcast(salts), key, "left")
+
+
+def salt_rows(df: DataFrame, salts: DataFrame, key: str, spread_by: list[str]) -> DataFrame:
+    """Give each row of the big side a salt: a hash of ``spread_by`` for hot keys, else 0."""
+    spread: Column = F.pmod(F.xxhash64(*[F.col(c) for c in spread_by]), F.col(N_SALTS))
+    return (
+        _salt_counts(df, salts, key)
+        .withColumn(SALT, F.when(F.col(N_SALTS).isNull(), F.lit(0)).otherwise(spread).cast("int"))
+        .drop(N_SALTS)
+    )
+
+
+def repeat_per_salt(dim: DataFrame, salts: DataFrame, key: str) -> DataFrame:
+    """Repeat each dimension row of a hot key once per salt; other rows get salt 0."""
+    every = F.when(F.col(N_SALTS).isNull(), F.array(F.lit(0))).otherwise(
+        F.sequence(F.lit(0), F.col(N_SALTS) - 1)
+    )
+    return _salt_counts(dim, salts, key).withColumn(SALT, F.explode(every)).drop(N_SALTS)

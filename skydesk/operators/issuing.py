@@ -28,8 +28,13 @@ Plan shape, chosen for very large feeds with hot keys:
   before the join, so the request side is only ever matched to one row.
 - The winner of each reservation is a ``min(struct(...))`` aggregate, which
   partial aggregation reduces per task however many requests compete, and is
-  joined back on the full request key; no window has to hold a whole
-  reservation's requests in one task.
+  joined back on reservation_id, the partitioning the inputs already share;
+  no window has to hold a whole reservation's requests in one task.
+- Reservations that hold a large share of the feed are found with a bounded
+  frequent-items summary and salted (:mod:`skydesk.functions.skew`): the
+  joins run on (reservation_id, salt), so a reservation asked for by a third
+  of the feed is spread over many tasks instead of landing in one, and the
+  label join reuses the salted partitioning of the validation join.
 """
 
 from __future__ import annotations
@@ -40,6 +45,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skydesk.functions.sizing import broadcast_if_small
+from skydesk.functions.skew import SALT, hot_key_salts, repeat_per_salt, salt_rows
 from skydesk.sources.schemas import REQUEST_KEY
 
 ISSUED = "ISSUED"
@@ -92,9 +98,9 @@ def dedup_requests(requests: DataFrame) -> DataFrame:
 
 
 def known_staff(staff: DataFrame) -> DataFrame:
-    """Distinct roster ids with a ``_known_staff`` flag, broadcast when small."""
+    """Distinct roster ids with a ``_known_staff`` flag, broadcast when the roster is small."""
     ids = staff.select("staff_id").where(F.col("staff_id").isNotNull()).distinct()
-    return broadcast_if_small(ids.withColumn("_known_staff", F.lit(True)))
+    return broadcast_if_small(ids.withColumn("_known_staff", F.lit(True)), bound_by=staff)
 
 
 def distinct_reservations(reservations: DataFrame) -> DataFrame:
@@ -139,20 +145,30 @@ def classify_requests(
     staff: DataFrame,
     reservations: DataFrame,
     tickets: DataFrame,
+    salts: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``outcome`` (a validation outcome or ELIGIBLE) to de-duplicated requests.
 
     ``requests`` must already hold one row per request; its other columns are
-    carried through unchanged.
+    carried through unchanged. With ``salts`` (see :func:`hot_reservations`)
+    the reservation join runs on (reservation_id, salt) and the result keeps
+    the ``_salt`` column for :func:`settle_eligible`.
     """
     cols = requests.columns
     incomplete = requests.where(~complete_request()).withColumn(
         "outcome", F.lit(INVALID_REQUEST)
     )
+    checks = _reservation_checks(reservations, tickets)
+    complete = requests.where(complete_request()).join(known_staff(staff), "staff_id", "left")
+    keys = ["reservation_id"]
+    if salts is not None:
+        complete = salt_rows(complete, salts, "reservation_id", ["request_id", "staff_id", "requested_at"])
+        checks = repeat_per_salt(checks, salts, "reservation_id")
+        keys = ["reservation_id", SALT]
+        incomplete = incomplete.withColumn(SALT, F.lit(0))
+        cols = [*cols, SALT]
     checked = (
-        requests.where(complete_request())
-        .join(known_staff(staff), "staff_id", "left")
-        .join(_reservation_checks(reservations, tickets), "reservation_id", "left")
+        complete.join(checks, keys, "left")
         .withColumn(
             "outcome",
             F.when(F.col("_known_staff").isNull(), F.lit(UNKNOWN_STAFF))
@@ -166,46 +182,69 @@ def classify_requests(
     return incomplete.select(*cols, "outcome").unionByName(checked)
 
 
-def settle_eligible(classified: DataFrame, order_prefix: Sequence[str] = ()) -> DataFrame:
+def settle_eligible(
+    classified: DataFrame, order_prefix: Sequence[str] = (), salts: DataFrame | None = None
+) -> DataFrame:
     """Turn ELIGIBLE into ISSUED for each reservation's first request, else ALREADY_TICKETED.
 
     The order is ``order_prefix`` (for instance a batch date, earlier batches
     winning) followed by requested_at, request_id and staff_id. Other outcomes
-    pass through unchanged.
+    pass through unchanged. With ``salts``, ``classified`` carries the
+    ``_salt`` of :func:`classify_requests`; each hot reservation's winner is
+    repeated per salt and joined on (reservation_id, salt), and ``_salt`` is
+    dropped from the result.
     """
     order = [*order_prefix, "requested_at", "request_id", "staff_id"]
     eligible = classified.where(F.col("outcome") == ELIGIBLE)
-    winners = (
-        eligible.groupBy("reservation_id")
-        .agg(F.min(F.struct(*order)).alias("_w"))
-        .select("reservation_id", *[F.col(f"_w.{c}").alias(c) for c in order])
-        .withColumn("_wins", F.lit(True))
-    )
+    winners = eligible.groupBy("reservation_id").agg(F.min(F.struct(*order)).alias("_w"))
+    keys = ["reservation_id"]
+    if salts is not None:
+        winners = repeat_per_salt(winners, salts, "reservation_id")
+        keys = ["reservation_id", SALT]
+    wins = F.lit(True)
+    for c in order:
+        wins = wins & (F.col(c) == F.col(f"_w.{c}"))
+    out_cols = [c for c in classified.columns if c != SALT]
     settled = (
-        eligible.join(winners, ["reservation_id", *order], "left")
-        .withColumn(
-            "outcome",
-            F.when(F.col("_wins"), F.lit(ISSUED)).otherwise(F.lit(ALREADY_TICKETED)),
-        )
-        .select(*classified.columns)
+        eligible.join(winners, keys, "left")
+        .withColumn("outcome", F.when(wins, F.lit(ISSUED)).otherwise(F.lit(ALREADY_TICKETED)))
+        .select(*out_cols)
     )
-    return classified.where(F.col("outcome") != ELIGIBLE).unionByName(settled)
+    return classified.where(F.col("outcome") != ELIGIBLE).select(*out_cols).unionByName(settled)
+
+
+def hot_reservations(requests: DataFrame) -> DataFrame:
+    """Salt counts of the reservation ids holding a large share of ``requests``.
+
+    At most ``1/HOT_SHARE`` rows, so it is broadcast; see :mod:`skydesk.functions.skew`.
+    """
+    return hot_key_salts(requests, "reservation_id")
 
 
 def validate_requests(
-    requests: DataFrame, staff: DataFrame, reservations: DataFrame, tickets: DataFrame
+    requests: DataFrame,
+    staff: DataFrame,
+    reservations: DataFrame,
+    tickets: DataFrame,
+    salts: DataFrame | None = None,
 ) -> DataFrame:
     """One row per request with its validation outcome (ELIGIBLE if none fails)."""
-    return classify_requests(
-        dedup_requests(requests).select(*REQUEST_KEY), staff, reservations, tickets
+    salts = hot_reservations(requests) if salts is None else salts
+    classified = classify_requests(
+        dedup_requests(requests).select(*REQUEST_KEY), staff, reservations, tickets, salts
     )
+    return classified.drop(SALT)
 
 
 def resolve_competing_requests(
     requests: DataFrame, staff: DataFrame, reservations: DataFrame, tickets: DataFrame
 ) -> DataFrame:
     """One row per request with its final outcome; at most one ISSUED per reservation."""
-    return settle_eligible(validate_requests(requests, staff, reservations, tickets))
+    salts = hot_reservations(requests)
+    classified = classify_requests(
+        dedup_requests(requests).select(*REQUEST_KEY), staff, reservations, tickets, salts
+    )
+    return settle_eligible(classified, salts=salts)
 
 
 def tickets_from_issued(resolved: DataFrame) -> DataFrame:

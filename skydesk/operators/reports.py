@@ -36,13 +36,15 @@ def distinct_tickets(tickets: DataFrame) -> DataFrame:
 def flight_calendar(flights: DataFrame, *cols: str) -> DataFrame:
     """Flights (one row per flight_id) with the given columns, broadcast when small."""
     return broadcast_if_small(
-        flights.select("flight_id", *cols).dropDuplicates(["flight_id"])
+        flights.select("flight_id", *cols).dropDuplicates(["flight_id"]), bound_by=flights
     )
 
 
 def staff_roster(staff: DataFrame) -> DataFrame:
     """Staff (one row per staff_id) with names, broadcast when small."""
-    return broadcast_if_small(staff.select("staff_id", "staff_name").dropDuplicates(["staff_id"]))
+    return broadcast_if_small(
+        staff.select("staff_id", "staff_name").dropDuplicates(["staff_id"]), bound_by=staff
+    )
 
 
 def passenger_names(passengers: DataFrame) -> DataFrame:
@@ -178,7 +180,7 @@ def day_manifest(
         utc_date("departs_at") == date_literal(day)
     ).dropDuplicates(["flight_id"])
     manifest = flight_manifest(on_day, reservations, tickets, passengers)
-    return manifest.join(broadcast_if_small(on_day), "flight_id").select(
+    return manifest.join(broadcast_if_small(on_day, bound_by=flights), "flight_id").select(
         "flight_id", "flight_no", "departs_at", "passenger_id", "passenger_name", "ticket_no"
     )
 
@@ -350,7 +352,7 @@ def unticketed_departed(as_of, reservations: DataFrame, flights: DataFrame, tick
     ).dropDuplicates(["flight_id"])
     return (
         pending_reservations(reservations, tickets)
-        .join(broadcast_if_small(departed), "flight_id")
+        .join(broadcast_if_small(departed, bound_by=flights), "flight_id")
         .select("reservation_id", "passenger_id", "flight_id", "departs_at")
     )
 

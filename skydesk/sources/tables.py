@@ -58,10 +58,35 @@ def conform(df: DataFrame, schema: T.StructType, name: str = "table") -> DataFra
     )
 
 
+# Paths whose files were already checked against their declared schema in a
+# session, keyed with the path's modification time, with the file schema found:
+# footers are read once per path until the files change.
+_CHECKED: dict[tuple[int, str, int], T.StructType] = {}
+
+
+def _modified_at(spark: SparkSession, path: str) -> int:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getFileStatus(hadoop_path).getModificationTime())
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one ticketing table with its declared schema."""
+    """Read one ticketing table with its declared schema.
+
+    The first read of a path in a session infers the file schema from the
+    parquet footers and checks it; later reads reuse the checked file schema
+    and skip the footer pass.
+    """
     schema = TABLE_SCHEMAS[name]
-    return conform(spark.read.parquet(table_path(base_dir, name)), schema, name)
+    path = table_path(base_dir, name)
+    key = (id(spark), path, _modified_at(spark, path))
+    if key in _CHECKED:
+        return conform(spark.read.schema(_CHECKED[key]).parquet(path), schema, name)
+    raw = spark.read.parquet(path)
+    typed = conform(raw, schema, name)
+    _CHECKED[key] = raw.schema
+    return typed
 
 
 @dataclass(frozen=True)
