@@ -41,10 +41,14 @@ def row_count(df: DataFrame) -> int:
 
 def broadcast_if_small(
     df: DataFrame,
-    max_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+    max_rows: int | None = None,
     bound_by: DataFrame | None = None,
 ) -> DataFrame:
-    """``df`` with a broadcast hint if ``bound_by`` (default ``df``) has at most ``max_rows`` rows."""
+    """``df`` with a broadcast hint if ``bound_by`` (default ``df``) has at most ``max_rows`` rows.
+
+    ``max_rows`` defaults to DEFAULT_MAX_BROADCAST_ROWS.
+    """
+    max_rows = DEFAULT_MAX_BROADCAST_ROWS if max_rows is None else max_rows
     n = row_count(df if bound_by is None else bound_by)
     if n <= max_rows:
         return F.broadcast(df)

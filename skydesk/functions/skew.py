@@ -41,7 +41,7 @@ SALT = "_salt"
 N_SALTS = "_n_salts"
 
 
-def hot_candidates(df: DataFrame, key: str, share: float = HOT_SHARE) -> DataFrame:
+def hot_candidates(df: DataFrame, key: str, share: float) -> DataFrame:
     """Superset of the values of ``key`` holding at least ``share`` of the rows.
 
     One column named ``key``; at most ``1/share`` rows, each value once.
@@ -51,9 +51,14 @@ def hot_candidates(df: DataFrame, key: str, share: float = HOT_SHARE) -> DataFra
 
 
 def hot_key_salts(
-    df: DataFrame, key: str, share: float = HOT_SHARE, min_rows: int = MIN_HOT_ROWS
+    df: DataFrame, key: str, share: float | None = None, min_rows: int | None = None
 ) -> DataFrame:
-    """``(key, _n_salts)`` for the hot values of ``key``; at most ``1/share`` rows."""
+    """``(key, _n_salts)`` for the hot values of ``key``; at most ``1/share`` rows.
+
+    ``share`` and ``min_rows`` default to HOT_SHARE and MIN_HOT_ROWS.
+    """
+    share = HOT_SHARE if share is None else share
+    min_rows = MIN_HOT_ROWS if min_rows is None else min_rows
     candidates = F.broadcast(hot_candidates(df, key, share))
     counts = (
         df.select(key)
@@ -87,3 +92,45 @@ def repeat_per_salt(dim: DataFrame, salts: DataFrame, key: str) -> DataFrame:
         F.sequence(F.lit(0), F.col(N_SALTS) - 1)
     )
     return _salt_counts(dim, salts, key).withColumn(SALT, F.explode(every)).drop(N_SALTS)
+
+
+def salted_join(
+    big: DataFrame,
+    dim: DataFrame,
+    key: str,
+    how: str = "inner",
+    spread_by: list[str] | None = None,
+) -> DataFrame:
+    """Join ``big`` to ``dim`` on ``key``, spreading hot keys of ``big`` over salts.
+
+    ``how`` is any join type that keeps only ``big``'s side of unmatched rows
+    or none (inner, left, left_semi, left_anti). ``spread_by`` are the columns
+    of ``big`` hashed to pick a row's salt (default: all but the key).
+    """
+    salts = hot_key_salts(big, key)
+    spread_by = spread_by or [c for c in big.columns if c != key]
+    salted = salt_rows(big, salts, key, spread_by)
+    repeated = repeat_per_salt(dim, salts, key)
+    return salted.join(repeated, [key, SALT], how).drop(SALT)
+
+
+def dimension_join(
+    big: DataFrame,
+    dim: DataFrame,
+    key: str,
+    how: str = "inner",
+    bound_by: DataFrame | None = None,
+    spread_by: list[str] | None = None,
+) -> DataFrame:
+    """Join a fact side to a dimension side (few rows per key) with no hot-key task.
+
+    When the table the dimension comes from (``bound_by``, default ``dim``)
+    is within the broadcast bound, the dimension is broadcast and the fact
+    side is not shuffled at all; otherwise hot keys of the fact side are
+    salted and the rest takes an ordinary shuffle join.
+    """
+    from skydesk.functions.sizing import DEFAULT_MAX_BROADCAST_ROWS, row_count
+
+    if row_count(dim if bound_by is None else bound_by) <= DEFAULT_MAX_BROADCAST_ROWS:
+        return big.join(F.broadcast(dim), key, how)
+    return salted_join(big, dim, key, how, spread_by)

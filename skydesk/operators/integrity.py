@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skydesk.functions.names import name_flags
+from skydesk.functions.skew import dimension_join
 from skydesk.operators.issuing import ticket_no_for
 from skydesk.sources.schemas import RESERVED, TICKETED
 
@@ -38,7 +39,9 @@ def check_references(child: DataFrame, parent: DataFrame, keys: Sequence[str] |
     """Child rows (all columns, repeats kept) whose non-null key is absent from the parent.
 
     Rows with a null key column are skipped. The parent side is reduced to its
-    distinct keys before the anti-join, so duplicate parents cost nothing.
+    distinct keys before the anti-join, so duplicate parents cost nothing. A
+    single key column is joined with :func:`dimension_join` (broadcast parent
+    when bounded, hot child keys salted otherwise).
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     parent_keys = keys if parent_keys is None else (
@@ -50,7 +53,11 @@ def check_references(child: DataFrame, parent: DataFrame, keys: Sequence[str] |
     present = F.lit(True)
     for k in keys:
         present = present & F.col(k).isNotNull()
-    return child.where(present).join(parent_ids, keys, "left_anti").select(*child.columns)
+    if len(keys) == 1:
+        missing = dimension_join(child.where(present), parent_ids, keys[0], "left_anti", bound_by=parent)
+    else:
+        missing = child.where(present).join(parent_ids, keys, "left_anti")
+    return missing.select(*child.columns)
 
 
 def check_rules(df: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
@@ -180,7 +187,7 @@ def integrity_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
                 tables[parent].select(F.col(pcol).alias(col)).where(F.col(col).isNotNull()).distinct()
                 .withColumn(f"_has_parent{i}", F.lit(True))
             )
-            flagged = flagged.join(parent_ids, col, "left")
+            flagged = dimension_join(flagged, parent_ids, col, "left", bound_by=tables[parent])
             checks.append(
                 (f"refers:{col}", F.col(col).isNotNull() & F.col(f"_has_parent{i}").isNull())
             )

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skydesk.functions.names import name_form
+from skydesk.functions.skew import salted_join
 
 
 def _with_form(passengers: DataFrame) -> DataFrame:
@@ -43,6 +44,8 @@ def passenger_name_lookup(queries: DataFrame, passengers: DataFrame) -> DataFram
         queries.select("query").where(F.col("query").isNotNull()).distinct()
         .withColumn("name_form", name_form(F.col("query")))
     )
-    return q.join(_with_form(passengers), "name_form").select(
+    # A very common name would put all its passengers in one task: the
+    # passenger side is salted on hot forms and each query repeated per salt.
+    return salted_join(_with_form(passengers), q, "name_form", "inner", ["passenger_id"]).select(
         "query", "passenger_id", "passenger_name"
     )

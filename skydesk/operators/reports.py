@@ -5,11 +5,14 @@ de-duplicated on the whole row, reservations on reservation_id (rows with one
 id are copies). The stored reservation ``status`` is never trusted; whether a
 reservation is ticketed is decided by the tickets table.
 
-Joins to the staff roster and the flight calendar go through a size-checked
-broadcast, which also removes the skew of popular flights and busy desks from
-the shuffles; passengers, reservations and tickets are joined by shuffle on
-their keys after per-key de-duplication, so each join side holds one row per
-key on the dimension side.
+Fact rows meet their dimension rows (staff, flights, passengers, reservations)
+through :func:`skydesk.functions.skew.dimension_join`: a broadcast when the
+dimension's table is within the proven size bound, which keeps popular
+flights and busy desks out of the shuffles altogether, and otherwise a
+shuffle join on the key with hot keys salted. Dimensions are reduced to one
+row per key first, so joins never multiply rows. Tickets are de-duplicated
+after a shuffle on reservation_id, the key of their next join, so that join
+needs no second shuffle.
 """
 
 from __future__ import annotations
@@ -19,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from skydesk.functions.sizing import broadcast_if_small
+from skydesk.functions.skew import dimension_join
 from skydesk.functions.time import utc_date
 from skydesk.operators.issuing import (
     TICKET_COLUMNS,
@@ -29,15 +33,33 @@ from skydesk.operators.issuing import (
 
 
 def distinct_tickets(tickets: DataFrame) -> DataFrame:
-    """Tickets with exact repeated rows removed."""
-    return tickets.select(*TICKET_COLUMNS).distinct()
+    """Tickets with exact repeated rows removed, hash-partitioned by reservation_id.
+
+    A reservation holds at most a ticket and its reissue, so the key carries
+    no skew, and the partitioning is the one the join to reservations needs.
+    """
+    return tickets.select(*TICKET_COLUMNS).repartition("reservation_id").distinct()
 
 
 def flight_calendar(flights: DataFrame, *cols: str) -> DataFrame:
-    """Flights (one row per flight_id) with the given columns, broadcast when small."""
-    return broadcast_if_small(
-        flights.select("flight_id", *cols).dropDuplicates(["flight_id"]), bound_by=flights
-    )
+    """Flights, one row per flight_id, with the given columns."""
+    return flights.select("flight_id", *cols).dropDuplicates(["flight_id"])
+
+
+def join_flights(big: DataFrame, flights: DataFrame, *cols: str, how: str = "inner") -> DataFrame:
+    """Attach flight columns to fact rows by flight_id (see dimension_join)."""
+    return dimension_join(big, flight_calendar(flights, *cols), "flight_id", how, bound_by=flights)
+
+
+def join_passengers(big: DataFrame, passengers: DataFrame, how: str = "inner") -> DataFrame:
+    """Attach passenger names to fact rows by passenger_id (see dimension_join)."""
+    return dimension_join(big, passenger_names(passengers), "passenger_id", how, bound_by=passengers)
+
+
+def join_reservations(big: DataFrame, reservations: DataFrame, *cols: str, how: str = "inner") -> DataFrame:
+    """Attach reservation columns (one row per id) to fact rows by reservation_id."""
+    res = distinct_reservations(reservations).select("reservation_id", *cols)
+    return dimension_join(big, res, "reservation_id", how, bound_by=reservations)
 
 
 def staff_roster(staff: DataFrame) -> DataFrame:
@@ -62,11 +84,10 @@ def ticket_details(
 ) -> DataFrame:
     """One readable row per ticket whose reservation, passenger, flight and staff exist."""
     tk = distinct_tickets(tickets) if distinct else tickets.select(*TICKET_COLUMNS)
-    res = distinct_reservations(reservations).select("reservation_id", "passenger_id", "flight_id")
+    with_res = join_reservations(tk, reservations, "passenger_id", "flight_id")
+    with_names = join_passengers(with_res, passengers)
     return (
-        tk.join(res, "reservation_id")
-        .join(passenger_names(passengers), "passenger_id")
-        .join(flight_calendar(flights, "flight_no", "departs_at"), "flight_id")
+        join_flights(with_names, flights, "flight_no", "departs_at")
         .join(staff_roster(staff), "staff_id")
         .select(
             "ticket_no",
@@ -141,11 +162,10 @@ def passenger_itinerary(
     ``passenger_ids`` is a DataFrame with a ``passenger_id`` column; it is
     applied as a semi-join so that it may be as large as the caller needs.
     """
-    res = (
-        distinct_reservations(reservations)
-        .join(passenger_ids.select("passenger_id"), "passenger_id", "left_semi")
-        .join(flight_calendar(flights, "flight_no", "departs_at"), "flight_id")
+    chosen = distinct_reservations(reservations).join(
+        passenger_ids.select("passenger_id").distinct(), "passenger_id", "left_semi"
     )
+    res = join_flights(chosen, flights, "flight_no", "departs_at")
     ticket_nos = tickets.select("reservation_id", "ticket_no").distinct()
     return res.join(ticket_nos, "reservation_id", "left").select(
         "passenger_id", "reservation_id", "flight_no", "departs_at", "ticket_no"
@@ -159,14 +179,11 @@ def flight_manifest(
     res = (
         distinct_reservations(reservations)
         .select("reservation_id", "flight_id", "passenger_id")
-        .join(flight_ids.select("flight_id"), "flight_id", "left_semi")
+        .join(flight_ids.select("flight_id").distinct(), "flight_id", "left_semi")
     )
-    return (
-        distinct_tickets(tickets)
-        .select("ticket_no", "reservation_id")
-        .join(res, "reservation_id")
-        .join(passenger_names(passengers), "passenger_id")
-        .select("flight_id", "passenger_id", "passenger_name", "ticket_no")
+    ticketed = distinct_tickets(tickets).select("ticket_no", "reservation_id").join(res, "reservation_id")
+    return join_passengers(ticketed, passengers).select(
+        "flight_id", "passenger_id", "passenger_name", "ticket_no"
     )
 
 
@@ -180,16 +197,14 @@ def day_manifest(
         utc_date("departs_at") == date_literal(day)
     ).dropDuplicates(["flight_id"])
     manifest = flight_manifest(on_day, reservations, tickets, passengers)
-    return manifest.join(broadcast_if_small(on_day, bound_by=flights), "flight_id").select(
+    return dimension_join(manifest, on_day, "flight_id", bound_by=flights).select(
         "flight_id", "flight_no", "departs_at", "passenger_id", "passenger_name", "ticket_no"
     )
 
 
 def flight_number_summary(flights: DataFrame, reservations: DataFrame, tickets: DataFrame) -> DataFrame:
     """Per flight number over its departures: departures, reservations, tickets, span."""
-    per_flight = flight_summary(flights, reservations, tickets).join(
-        flights.select("flight_id", "departs_at").dropDuplicates(["flight_id"]), "flight_id"
-    )
+    per_flight = join_flights(flight_summary(flights, reservations, tickets), flights, "departs_at")
     return per_flight.groupBy("flight_no").agg(
         F.count(F.lit(1)).alias("n_departures"),
         F.sum("n_reservations").cast("long").alias("n_reservations"),
@@ -202,8 +217,7 @@ def flight_number_summary(flights: DataFrame, reservations: DataFrame, tickets:
 def tickets_by_departure_day(flights: DataFrame, reservations: DataFrame, tickets: DataFrame) -> DataFrame:
     """Per UTC departure date: departures, their reservations and ticketed ones."""
     return (
-        flight_summary(flights, reservations, tickets)
-        .join(flights.select("flight_id", "departs_at").dropDuplicates(["flight_id"]), "flight_id")
+        join_flights(flight_summary(flights, reservations, tickets), flights, "departs_at")
         .groupBy(utc_date("departs_at").alias("departure_date"))
         .agg(
             F.count(F.lit(1)).alias("n_flights"),
@@ -216,8 +230,7 @@ def tickets_by_departure_day(flights: DataFrame, reservations: DataFrame, ticket
 def pending_by_departure_day(flights: DataFrame, reservations: DataFrame, tickets: DataFrame) -> DataFrame:
     """Per UTC departure date, zeros included: reservations still without a ticket."""
     return (
-        flight_summary(flights, reservations, tickets)
-        .join(flights.select("flight_id", "departs_at").dropDuplicates(["flight_id"]), "flight_id")
+        join_flights(flight_summary(flights, reservations, tickets), flights, "departs_at")
         .groupBy(utc_date("departs_at").alias("departure_date"))
         .agg(F.sum("n_pending").cast("long").alias("n_pending"))
     )
@@ -321,7 +334,7 @@ def ticketless_passengers(passengers: DataFrame, reservations: DataFrame, ticket
         )
         .where(F.col("n_ticketed") == 0)
     )
-    return passenger_names(passengers).join(per_passenger, "passenger_id").select(
+    return per_passenger.join(passenger_names(passengers), "passenger_id").select(
         "passenger_id", "passenger_name", "n_reservations"
     )
 
@@ -350,11 +363,9 @@ def unticketed_departed(as_of, reservations: DataFrame, flights: DataFrame, tick
     departed = flights.select("flight_id", "departs_at").where(
         F.col("departs_at") < instant_literal(as_of)
     ).dropDuplicates(["flight_id"])
-    return (
-        pending_reservations(reservations, tickets)
-        .join(broadcast_if_small(departed, bound_by=flights), "flight_id")
-        .select("reservation_id", "passenger_id", "flight_id", "departs_at")
-    )
+    return dimension_join(
+        pending_reservations(reservations, tickets), departed, "flight_id", bound_by=flights
+    ).select("reservation_id", "passenger_id", "flight_id", "departs_at")
 
 
 def stuck_reservations(
@@ -367,11 +378,10 @@ def stuck_reservations(
     from skydesk.operators.issuing import known_staff, valid_request
 
     pending = pending_reservations(reservations, tickets).select("reservation_id", "reserved_at")
-    rows = (
-        requests.where(F.col("reservation_id").isNotNull())
-        .join(pending, "reservation_id")
-        .join(known_staff(staff), "staff_id", "left")
-    )
+    rows = dimension_join(
+        requests.where(F.col("reservation_id").isNotNull()), pending, "reservation_id",
+        bound_by=reservations,
+    ).join(known_staff(staff), "staff_id", "left")
     return (
         rows.groupBy("reservation_id")
         .agg(

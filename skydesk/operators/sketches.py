@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skydesk.functions.time import hours_between, utc_date
-from skydesk.operators.issuing import distinct_reservations
-from skydesk.operators.reports import distinct_tickets
+from skydesk.operators.reports import distinct_tickets, join_reservations
 
 # Relative standard deviation of the distinct-count sketches: 1% keeps each
 # estimate well inside a 5% error bound.
@@ -44,8 +43,7 @@ def approx_time_to_ticket_quantiles(
     tickets: DataFrame, reservations: DataFrame, qs: tuple[float, ...] = (0.5, 0.9, 0.99)
 ) -> DataFrame:
     """Approximate quantiles of the reservation-to-ticket delay in hours."""
-    res = distinct_reservations(reservations).select("reservation_id", "reserved_at")
-    delays = distinct_tickets(tickets).join(res, "reservation_id").select(
+    delays = join_reservations(distinct_tickets(tickets), reservations, "reserved_at").select(
         hours_between("reserved_at", "issued_at").alias("delay_hours")
     )
     summary = delays.agg(

@@ -16,8 +16,13 @@ from skydesk.functions.time import (
     utc_date,
     whole_seconds_between,
 )
+from skydesk.operators.reports import (
+    distinct_tickets,
+    flight_calendar,
+    join_flights,
+    join_reservations,
+)
 from skydesk.operators.issuing import distinct_reservations
-from skydesk.operators.reports import distinct_tickets, flight_calendar
 
 
 def late_requests(requests: DataFrame, max_lag_hours: float = 1.0) -> DataFrame:
@@ -47,8 +52,7 @@ def request_lag_by_day(requests: DataFrame, max_lag_hours: float = 1.0) -> DataF
 
 
 def _tickets_with_reservations(tickets: DataFrame, reservations: DataFrame) -> DataFrame:
-    res = distinct_reservations(reservations).select("reservation_id", "flight_id", "reserved_at")
-    return distinct_tickets(tickets).join(res, "reservation_id")
+    return join_reservations(distinct_tickets(tickets), reservations, "flight_id", "reserved_at")
 
 
 def tickets_before_reservation(tickets: DataFrame, reservations: DataFrame) -> DataFrame:
@@ -69,8 +73,7 @@ def tickets_before_reservation(tickets: DataFrame, reservations: DataFrame) -> D
 def tickets_after_departure(tickets: DataFrame, reservations: DataFrame, flights: DataFrame) -> DataFrame:
     """Distinct tickets issued after their reservation's flight departed."""
     return (
-        _tickets_with_reservations(tickets, reservations)
-        .join(flight_calendar(flights, "departs_at"), "flight_id")
+        join_flights(_tickets_with_reservations(tickets, reservations), flights, "departs_at")
         .where(F.col("issued_at") > F.col("departs_at"))
         .select("ticket_no", "reservation_id", "flight_id", "departs_at", "issued_at")
     )
@@ -79,8 +82,7 @@ def tickets_after_departure(tickets: DataFrame, reservations: DataFrame, flights
 def reservations_after_departure(reservations: DataFrame, flights: DataFrame) -> DataFrame:
     """Distinct reservations made after their flight departed, with the delay in hours."""
     return (
-        distinct_reservations(reservations)
-        .join(flight_calendar(flights, "departs_at"), "flight_id")
+        join_flights(distinct_reservations(reservations), flights, "departs_at")
         .where(F.col("reserved_at") > F.col("departs_at"))
         .select(
             "reservation_id",

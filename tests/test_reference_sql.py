@@ -26,3 +26,34 @@ def test_job_matches_reference_sql(spark, data_dir, folder, name):
     base = f"{data_dir}/{folder}"
     problem = diff(JOBS[name](spark, base), duck(base), reference_sql(name))
     assert problem is None, problem
+
+
+SALTED = [
+    "ticket_details",
+    "new_ticket_details",
+    "tickets_after_departure",
+    "reservations_after_departure",
+    "time_to_ticket_by_flight",
+    "stuck_reservations",
+    "orphan_reservation_passengers",
+    "orphan_ticket_reservations",
+    "integrity_audit",
+    "flight_number_summary",
+    "issue_tickets",
+    "request_replay_by_day",
+]
+
+
+@pytest.mark.parametrize("name", SALTED)
+def test_large_table_plan_matches_reference_sql(spark, data_dir, monkeypatch, name):
+    """With no side small enough to broadcast and every key of 2+ rows hot,
+    the shuffle-and-salt plans give the same answers."""
+    import skydesk.functions.sizing as sizing
+    import skydesk.functions.skew as skew
+
+    monkeypatch.setattr(sizing, "DEFAULT_MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 2)
+    monkeypatch.setattr(skew, "HOT_SHARE", 0.001)
+    base = f"{data_dir}/odd"
+    problem = diff(JOBS[name](spark, base), duck(base), reference_sql(name))
+    assert problem is None, problem
