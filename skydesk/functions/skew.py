@@ -11,7 +11,11 @@ rows into one task. Here such keys are found and split:
 2. Verification: the rows of the candidates (found with a broadcast
    semi-join, map side) are counted exactly with a grouped aggregate that
    combines map side, so at most one row per candidate and task is shuffled.
-   A key is hot when it holds at least ``min_rows`` rows.
+   A key is hot when it holds at least ``min_rows`` rows and at least twice
+   ``share`` of all rows. Every such key is among the candidates however the
+   summary's partial results are merged, so the hot set, and with it the
+   salts, come out the same each time the plan evaluates them; both sides of
+   a salted join therefore always agree on a key's salts.
 3. Salting: a hot key with ``n`` rows gets ``ceil(n / min_rows)`` salts
    (at most ``MAX_SALTS``). Rows of the big side take one salt each, from a
    hash of their own columns; the dimension row of a hot key is repeated once
@@ -60,13 +64,15 @@ def hot_key_salts(
     share = HOT_SHARE if share is None else share
     min_rows = MIN_HOT_ROWS if min_rows is None else min_rows
     candidates = F.broadcast(hot_candidates(df, key, share))
+    total = df.select(F.count(F.lit(1))).scalar()
     counts = (
         df.select(key)
         .join(candidates, key, "left_semi")
         .groupBy(key)
         .agg(F.count(F.lit(1)).alias("_n"))
     )
-    return counts.where(F.col("_n") >= F.lit(min_rows)).select(
+    hot = (F.col("_n") >= F.lit(min_rows)) & (F.col("_n") >= total * F.lit(2 * share))
+    return counts.where(hot).select(
         key,
         F.least(F.ceil(F.col("_n") / F.lit(min_rows)), F.lit(MAX_SALTS)).cast("int").alias(N_SALTS),
     )

@@ -1,0 +1,45 @@
+from __future__ import annotations
+
+from pyspark.sql import functions as F
+
+import skydesk.functions.skew as skew
+from skydesk.sources.tables import read_table
+
+
+def _big(spark):
+    # One key holds a third of the rows; the others are unique.
+    hot = spark.range(3000).select(F.lit(1).cast("long").alias("k"), F.col("id").alias("v"))
+    cold = spark.range(6000).select((F.col("id") + 100).alias("k"), F.col("id").alias("v"))
+    return hot.unionByName(cold)
+
+
+def test_hot_key_is_found_and_salted(spark):
+    salts = {r.k: r._n_salts for r in skew.hot_key_salts(_big(spark), "k", share=0.01, min_rows=500).collect()}
+    assert salts == {1: 6}
+
+
+def test_salted_join_equals_plain_join(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 500)
+    monkeypatch.setattr(skew, "HOT_SHARE", 0.01)
+    big = _big(spark)
+    dim = spark.range(0, 7000).select(F.col("id").alias("k"), (F.col("id") * 10).alias("w"))
+    for how in ("inner", "left", "left_semi", "left_anti"):
+        salted = skew.salted_join(big, dim, "k", how, ["v"])
+        plain = big.join(dim, "k", how)
+        assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0
+
+
+def test_hot_rows_spread_over_every_salt(spark):
+    big = _big(spark)
+    salts = skew.hot_key_salts(big, "k", share=0.01, min_rows=500)
+    spread = skew.salt_rows(big, salts, "k", ["v"]).where(F.col("k") == 1)
+    assert spread.select(skew.SALT).distinct().count() == 6
+    repeated = skew.repeat_per_salt(spark.createDataFrame([(1, "x"), (2, "y")], "k long, w string"), salts, "k")
+    assert sorted((r.k, r[skew.SALT]) for r in repeated.collect()) == [(1, i) for i in range(6)] + [(2, 0)]
+
+
+def test_hot_set_does_not_depend_on_partitioning(spark, data_dir):
+    requests = read_table(spark, f"{data_dir}/sf0.01", "ticket_requests")
+    a = skew.hot_key_salts(requests, "reservation_id", share=0.0001, min_rows=2).collect()
+    b = skew.hot_key_salts(requests.repartition(13), "reservation_id", share=0.0001, min_rows=2).collect()
+    assert sorted(a) == sorted(b) and len(a) > 0
