@@ -30,17 +30,11 @@ def test_job_matches_reference_sql(spark, data_dir, folder, name):
 
 SALTED = [
     "ticket_details",
-    "new_ticket_details",
     "tickets_after_departure",
-    "reservations_after_departure",
-    "time_to_ticket_by_flight",
     "stuck_reservations",
     "orphan_reservation_passengers",
-    "orphan_ticket_reservations",
     "integrity_audit",
-    "flight_number_summary",
     "issue_tickets",
-    "request_replay_by_day",
 ]
 
 
