@@ -36,8 +36,9 @@ from pyspark.sql import functions as F
 # A key may be hot if it holds at least this share of the rows; at most
 # 1 / HOT_SHARE = 10,000 candidates are examined.
 HOT_SHARE = 0.0001
-# Rows of one key that one task handles comfortably; keys above it are split.
-MIN_HOT_ROWS = 100_000
+# Rows of one key that one task handles comfortably (about one 128 MB
+# partition of narrow rows); keys above it are split.
+MIN_HOT_ROWS = 1_000_000
 # Upper bound on the salts of one key (the repeat factor of its dimension row).
 MAX_SALTS = 1024
 
@@ -100,6 +101,17 @@ def repeat_per_salt(dim: DataFrame, salts: DataFrame, key: str) -> DataFrame:
     return _salt_counts(dim, salts, key).withColumn(SALT, F.explode(every)).drop(N_SALTS)
 
 
+def may_hold_hot_keys(source: DataFrame | None) -> bool:
+    """False when ``source`` has fewer rows than a hot key needs, so no key can be hot.
+
+    ``source`` is the table a fact side derives from without multiplying rows;
+    its count reads parquet footers only and is remembered per session.
+    """
+    from skydesk.functions.sizing import row_count
+
+    return source is None or row_count(source) >= MIN_HOT_ROWS
+
+
 def salted_join(
     big: DataFrame,
     dim: DataFrame,
@@ -127,16 +139,21 @@ def dimension_join(
     how: str = "inner",
     bound_by: DataFrame | None = None,
     spread_by: list[str] | None = None,
+    fact_bound: DataFrame | None = None,
 ) -> DataFrame:
     """Join a fact side to a dimension side (few rows per key) with no hot-key task.
 
     When the table the dimension comes from (``bound_by``, default ``dim``)
     is within the broadcast bound, the dimension is broadcast and the fact
-    side is not shuffled at all; otherwise hot keys of the fact side are
-    salted and the rest takes an ordinary shuffle join.
+    side is not shuffled at all. Otherwise hot keys of the fact side are
+    salted and the rest takes an ordinary shuffle join; the salting is
+    skipped when ``fact_bound``, the table the fact side derives from, has
+    too few rows for any key to be hot.
     """
     from skydesk.functions.sizing import DEFAULT_MAX_BROADCAST_ROWS, row_count
 
     if row_count(dim if bound_by is None else bound_by) <= DEFAULT_MAX_BROADCAST_ROWS:
         return big.join(F.broadcast(dim), key, how)
+    if not may_hold_hot_keys(fact_bound):
+        return big.join(dim, key, how)
     return salted_join(big, dim, key, how, spread_by)

@@ -54,7 +54,9 @@ def check_references(child: DataFrame, parent: DataFrame, keys: Sequence[str] |
     for k in keys:
         present = present & F.col(k).isNotNull()
     if len(keys) == 1:
-        missing = dimension_join(child.where(present), parent_ids, keys[0], "left_anti", bound_by=parent)
+        missing = dimension_join(
+            child.where(present), parent_ids, keys[0], "left_anti", bound_by=parent, fact_bound=child
+        )
     else:
         missing = child.where(present).join(parent_ids, keys, "left_anti")
     return missing.select(*child.columns)
@@ -187,7 +189,9 @@ def integrity_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
                 tables[parent].select(F.col(pcol).alias(col)).where(F.col(col).isNotNull()).distinct()
                 .withColumn(f"_has_parent{i}", F.lit(True))
             )
-            flagged = dimension_join(flagged, parent_ids, col, "left", bound_by=tables[parent])
+            flagged = dimension_join(
+                flagged, parent_ids, col, "left", bound_by=tables[parent], fact_bound=df
+            )
             checks.append(
                 (f"refers:{col}", F.col(col).isNotNull() & F.col(f"_has_parent{i}").isNull())
             )

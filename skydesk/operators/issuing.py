@@ -45,7 +45,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skydesk.functions.sizing import broadcast_if_small
-from skydesk.functions.skew import SALT, hot_key_salts, repeat_per_salt, salt_rows
+from skydesk.functions.skew import (
+    SALT,
+    hot_key_salts,
+    may_hold_hot_keys,
+    repeat_per_salt,
+    salt_rows,
+)
 from skydesk.sources.schemas import REQUEST_KEY
 
 ISSUED = "ISSUED"
@@ -213,11 +219,15 @@ def settle_eligible(
     return classified.where(F.col("outcome") != ELIGIBLE).select(*out_cols).unionByName(settled)
 
 
-def hot_reservations(requests: DataFrame) -> DataFrame:
+def hot_reservations(requests: DataFrame) -> DataFrame | None:
     """Salt counts of the reservation ids holding a large share of ``requests``.
 
-    At most ``1/HOT_SHARE`` rows, so it is broadcast; see :mod:`skydesk.functions.skew`.
+    At most ``1/HOT_SHARE`` rows, so it is broadcast; see
+    :mod:`skydesk.functions.skew`. None when the feed has too few rows for
+    any reservation to be hot, which leaves the joins unsalted.
     """
+    if not may_hold_hot_keys(requests):
+        return None
     return hot_key_salts(requests, "reservation_id")
 
 
@@ -229,7 +239,8 @@ def validate_requests(
     salts: DataFrame | None = None,
 ) -> DataFrame:
     """One row per request with its validation outcome (ELIGIBLE if none fails)."""
-    salts = hot_reservations(requests) if salts is None else salts
+    if salts is None:
+        salts = hot_reservations(requests)
     classified = classify_requests(
         dedup_requests(requests).select(*REQUEST_KEY), staff, reservations, tickets, salts
     )

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skydesk.functions.names import name_form
-from skydesk.functions.skew import salted_join
+from skydesk.functions.skew import may_hold_hot_keys, salted_join
 
 
 def _with_form(passengers: DataFrame) -> DataFrame:
@@ -46,6 +46,9 @@ def passenger_name_lookup(queries: DataFrame, passengers: DataFrame) -> DataFram
     )
     # A very common name would put all its passengers in one task: the
     # passenger side is salted on hot forms and each query repeated per salt.
-    return salted_join(_with_form(passengers), q, "name_form", "inner", ["passenger_id"]).select(
-        "query", "passenger_id", "passenger_name"
-    )
+    named = _with_form(passengers)
+    if may_hold_hot_keys(passengers):
+        matched = salted_join(named, q, "name_form", "inner", ["passenger_id"])
+    else:
+        matched = named.join(q, "name_form")
+    return matched.select("query", "passenger_id", "passenger_name")

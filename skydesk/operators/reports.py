@@ -46,20 +46,33 @@ def flight_calendar(flights: DataFrame, *cols: str) -> DataFrame:
     return flights.select("flight_id", *cols).dropDuplicates(["flight_id"])
 
 
-def join_flights(big: DataFrame, flights: DataFrame, *cols: str, how: str = "inner") -> DataFrame:
-    """Attach flight columns to fact rows by flight_id (see dimension_join)."""
-    return dimension_join(big, flight_calendar(flights, *cols), "flight_id", how, bound_by=flights)
+def join_flights(
+    big: DataFrame, flights: DataFrame, *cols: str, how: str = "inner", fact_bound: DataFrame | None = None
+) -> DataFrame:
+    """Attach flight columns to fact rows by flight_id (see dimension_join).
+
+    ``fact_bound`` is the table the fact rows come from, for the hot-key check.
+    """
+    return dimension_join(
+        big, flight_calendar(flights, *cols), "flight_id", how, bound_by=flights, fact_bound=fact_bound
+    )
 
 
-def join_passengers(big: DataFrame, passengers: DataFrame, how: str = "inner") -> DataFrame:
+def join_passengers(
+    big: DataFrame, passengers: DataFrame, how: str = "inner", fact_bound: DataFrame | None = None
+) -> DataFrame:
     """Attach passenger names to fact rows by passenger_id (see dimension_join)."""
-    return dimension_join(big, passenger_names(passengers), "passenger_id", how, bound_by=passengers)
+    return dimension_join(
+        big, passenger_names(passengers), "passenger_id", how, bound_by=passengers, fact_bound=fact_bound
+    )
 
 
-def join_reservations(big: DataFrame, reservations: DataFrame, *cols: str, how: str = "inner") -> DataFrame:
+def join_reservations(
+    big: DataFrame, reservations: DataFrame, *cols: str, how: str = "inner", fact_bound: DataFrame | None = None
+) -> DataFrame:
     """Attach reservation columns (one row per id) to fact rows by reservation_id."""
     res = distinct_reservations(reservations).select("reservation_id", *cols)
-    return dimension_join(big, res, "reservation_id", how, bound_by=reservations)
+    return dimension_join(big, res, "reservation_id", how, bound_by=reservations, fact_bound=fact_bound)
 
 
 def staff_roster(staff: DataFrame) -> DataFrame:
@@ -84,10 +97,10 @@ def ticket_details(
 ) -> DataFrame:
     """One readable row per ticket whose reservation, passenger, flight and staff exist."""
     tk = distinct_tickets(tickets) if distinct else tickets.select(*TICKET_COLUMNS)
-    with_res = join_reservations(tk, reservations, "passenger_id", "flight_id")
-    with_names = join_passengers(with_res, passengers)
+    with_res = join_reservations(tk, reservations, "passenger_id", "flight_id", fact_bound=tickets)
+    with_names = join_passengers(with_res, passengers, fact_bound=tickets)
     return (
-        join_flights(with_names, flights, "flight_no", "departs_at")
+        join_flights(with_names, flights, "flight_no", "departs_at", fact_bound=tickets)
         .join(staff_roster(staff), "staff_id")
         .select(
             "ticket_no",
@@ -165,7 +178,7 @@ def passenger_itinerary(
     chosen = distinct_reservations(reservations).join(
         passenger_ids.select("passenger_id").distinct(), "passenger_id", "left_semi"
     )
-    res = join_flights(chosen, flights, "flight_no", "departs_at")
+    res = join_flights(chosen, flights, "flight_no", "departs_at", fact_bound=reservations)
     ticket_nos = tickets.select("reservation_id", "ticket_no").distinct()
     return res.join(ticket_nos, "reservation_id", "left").select(
         "passenger_id", "reservation_id", "flight_no", "departs_at", "ticket_no"
@@ -182,7 +195,7 @@ def flight_manifest(
         .join(flight_ids.select("flight_id").distinct(), "flight_id", "left_semi")
     )
     ticketed = distinct_tickets(tickets).select("ticket_no", "reservation_id").join(res, "reservation_id")
-    return join_passengers(ticketed, passengers).select(
+    return join_passengers(ticketed, passengers, fact_bound=tickets).select(
         "flight_id", "passenger_id", "passenger_name", "ticket_no"
     )
 
@@ -197,14 +210,14 @@ def day_manifest(
         utc_date("departs_at") == date_literal(day)
     ).dropDuplicates(["flight_id"])
     manifest = flight_manifest(on_day, reservations, tickets, passengers)
-    return dimension_join(manifest, on_day, "flight_id", bound_by=flights).select(
+    return dimension_join(manifest, on_day, "flight_id", bound_by=flights, fact_bound=tickets).select(
         "flight_id", "flight_no", "departs_at", "passenger_id", "passenger_name", "ticket_no"
     )
 
 
 def flight_number_summary(flights: DataFrame, reservations: DataFrame, tickets: DataFrame) -> DataFrame:
     """Per flight number over its departures: departures, reservations, tickets, span."""
-    per_flight = join_flights(flight_summary(flights, reservations, tickets), flights, "departs_at")
+    per_flight = join_flights(flight_summary(flights, reservations, tickets), flights, "departs_at", fact_bound=flights)
     return per_flight.groupBy("flight_no").agg(
         F.count(F.lit(1)).alias("n_departures"),
         F.sum("n_reservations").cast("long").alias("n_reservations"),
@@ -217,7 +230,7 @@ def flight_number_summary(flights: DataFrame, reservations: DataFrame, tickets:
 def tickets_by_departure_day(flights: DataFrame, reservations: DataFrame, tickets: DataFrame) -> DataFrame:
     """Per UTC departure date: departures, their reservations and ticketed ones."""
     return (
-        join_flights(flight_summary(flights, reservations, tickets), flights, "departs_at")
+        join_flights(flight_summary(flights, reservations, tickets), flights, "departs_at", fact_bound=flights)
         .groupBy(utc_date("departs_at").alias("departure_date"))
         .agg(
             F.count(F.lit(1)).alias("n_flights"),
@@ -230,7 +243,7 @@ def tickets_by_departure_day(flights: DataFrame, reservations: DataFrame, ticket
 def pending_by_departure_day(flights: DataFrame, reservations: DataFrame, tickets: DataFrame) -> DataFrame:
     """Per UTC departure date, zeros included: reservations still without a ticket."""
     return (
-        join_flights(flight_summary(flights, reservations, tickets), flights, "departs_at")
+        join_flights(flight_summary(flights, reservations, tickets), flights, "departs_at", fact_bound=flights)
         .groupBy(utc_date("departs_at").alias("departure_date"))
         .agg(F.sum("n_pending").cast("long").alias("n_pending"))
     )
@@ -364,7 +377,8 @@ def unticketed_departed(as_of, reservations: DataFrame, flights: DataFrame, tick
         F.col("departs_at") < instant_literal(as_of)
     ).dropDuplicates(["flight_id"])
     return dimension_join(
-        pending_reservations(reservations, tickets), departed, "flight_id", bound_by=flights
+        pending_reservations(reservations, tickets), departed, "flight_id",
+        bound_by=flights, fact_bound=reservations,
     ).select("reservation_id", "passenger_id", "flight_id", "departs_at")
 
 
@@ -380,7 +394,7 @@ def stuck_reservations(
     pending = pending_reservations(reservations, tickets).select("reservation_id", "reserved_at")
     rows = dimension_join(
         requests.where(F.col("reservation_id").isNotNull()), pending, "reservation_id",
-        bound_by=reservations,
+        bound_by=reservations, fact_bound=requests,
     ).join(known_staff(staff), "staff_id", "left")
     return (
         rows.groupBy("reservation_id")

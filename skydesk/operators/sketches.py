@@ -43,7 +43,9 @@ def approx_time_to_ticket_quantiles(
     tickets: DataFrame, reservations: DataFrame, qs: tuple[float, ...] = (0.5, 0.9, 0.99)
 ) -> DataFrame:
     """Approximate quantiles of the reservation-to-ticket delay in hours."""
-    delays = join_reservations(distinct_tickets(tickets), reservations, "reserved_at").select(
+    delays = join_reservations(
+        distinct_tickets(tickets), reservations, "reserved_at", fact_bound=tickets
+    ).select(
         hours_between("reserved_at", "issued_at").alias("delay_hours")
     )
     summary = delays.agg(
