@@ -417,3 +417,27 @@ def stuck_reservations(
         .where(F.col("_n_valid") == 0)
         .drop("_n_valid")
     )
+
+
+def reissued_tickets(tickets: DataFrame) -> DataFrame:
+    """Reservations holding a reissued ticket (``TK<id>R``), with the original next to it.
+
+    One grouped pass over the distinct tickets: per reservation the reissue
+    and the original (``TK<id>``, null when absent) are picked with
+    conditional aggregates, so no self-join is needed.
+    """
+    from skydesk.functions.time import hours_between
+    from skydesk.operators.issuing import ticket_no_for
+
+    tk = distinct_tickets(tickets).withColumn("_original", ticket_no_for("reservation_id"))
+    is_reissue = F.col("ticket_no") == F.concat(F.col("_original"), F.lit("R"))
+    is_original = F.col("ticket_no") == F.col("_original")
+    per_reservation = tk.groupBy("reservation_id").agg(
+        F.min(F.when(is_original, F.col("ticket_no"))).alias("original_ticket_no"),
+        F.min(F.when(is_original, F.col("issued_at"))).alias("original_issued_at"),
+        F.min(F.when(is_reissue, F.col("ticket_no"))).alias("reissue_ticket_no"),
+        F.min(F.when(is_reissue, F.col("issued_at"))).alias("reissued_at"),
+    )
+    return per_reservation.where(F.col("reissue_ticket_no").isNotNull()).withColumn(
+        "hours_to_reissue", hours_between("original_issued_at", "reissued_at")
+    )

@@ -138,3 +138,27 @@ def request_replay_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
         "request_id",
         "batch_date",
     )
+
+
+def staff_hourly_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Requests per staff id and UTC hour of request time, with the share that issued.
+
+    Built from the settled feed: one grouped aggregate with map-side combining,
+    so a busy desk costs one partial row per task and hour. Requests without a
+    request time are left out.
+    """
+    from skydesk.functions.time import MICROS_PER_HOUR, floor_div
+
+    hour = F.timestamp_micros(
+        floor_div(F.unix_micros("requested_at"), MICROS_PER_HOUR) * F.lit(MICROS_PER_HOUR)
+    )
+    return (
+        _resolved(spark, base_dir)
+        .where(F.col("requested_at").isNotNull())
+        .groupBy("staff_id", hour.alias("hour_start"))
+        .agg(
+            F.count(F.lit(1)).alias("n_requests"),
+            F.count(F.when(F.col("outcome") == ops.ISSUED, 1)).alias("n_issued"),
+        )
+        .withColumn("issued_share", F.col("n_issued") / F.col("n_requests"))
+    )

@@ -248,3 +248,8 @@ def approx_time_to_ticket_quantiles(spark: SparkSession, base_dir: str) -> DataF
 
 def approx_heavy_staff(spark: SparkSession, base_dir: str) -> DataFrame:
     return sketches.heavy_staff(read_table(spark, base_dir, "ticket_requests"), min_share=0.05)
+
+
+def reissued_tickets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reservations with a reissued ticket, the original ticket and the time between."""
+    return reports.reissued_tickets(read_table(spark, base_dir, "tickets"))

@@ -63,3 +63,18 @@ def test_top_flights_rank_ties_by_id(spark):
     assert [r.rank for r in top] == list(range(1, 8))
     assert [(r.flight_id, r.n_reservations) for r in top][:5] == [(1, 3), (2, 3), (3, 3), (4, 3), (5, 2)]
     assert top[-1].n_reservations == 0
+
+
+def test_reissued_tickets(spark):
+    base = fixture.rows()
+    ts = fixture.ts
+    extra = [
+        ("TK2R", 2, 3, ts("2024-01-10 16:00:00"), None),  # reissue of TK2, six hours later
+        ("TK2R", 2, 3, ts("2024-01-10 16:00:00"), None),  # repeated row counts once
+        ("TK12R", 12, 3, ts("2024-01-11 09:00:00"), None),  # reissue whose original is missing
+        ("TK3X", 3, 3, ts("2024-01-11 09:00:00"), None),  # neither form
+    ]
+    t = fixture.tables(spark, {"tickets": base["tickets"] + extra})
+    got = {r.reservation_id: (r.original_ticket_no, r.reissue_ticket_no, r.hours_to_reissue)
+           for r in reports.reissued_tickets(t.tickets).collect()}
+    assert got == {2: ("TK2", "TK2R", 6.0), 12: (None, "TK12R", None)}
