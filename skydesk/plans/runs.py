@@ -24,7 +24,6 @@ from skydesk.sources.sinks import (
     batch_path,
     merge_new_tickets,
     new_work_dir,
-    read_batches,
     read_ticket_batches,
     write_batch,
 )
@@ -211,5 +210,4 @@ __all__ = [
     "integrity_audit",
     "report_tables_refresh",
     "report_tables_refresh_job",
-    "read_batches",
 ]

@@ -1,7 +1,7 @@
 """Declared schemas of the six ticketing tables.
 
 Every timestamp is a UTC instant (Spark ``timestamp``); ids are 64-bit. The
-schemas are the contract between the loaders and every operator: a table whose
+schemas are what the loaders guarantee to every operator: a table whose
 files lack a column or hold a type that cannot be widened to the declared one
 is rejected at load time instead of being guessed.
 """
