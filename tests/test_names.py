@@ -61,3 +61,42 @@ def test_name_rules(spark):
         (5, "name_required"),
         (6, "name_single_spaced"),
     }
+
+
+def _brute_force_rules(name):
+    if name is None:
+        return {"name_required"}
+    broken = set()
+    if name != name.strip():
+        broken.add("name_trimmed")
+    if any(a.isspace() and b.isspace() for a, b in zip(name, name[1:])):
+        broken.add("name_single_spaced")
+    if unicodedata.normalize("NFC", name) != name:
+        broken.add("name_nfc")
+    return broken
+
+
+def test_name_jobs_match_brute_force_on_odd_tables(spark, data_dir):
+    from collections import Counter, defaultdict
+
+    import pyarrow.parquet as pq
+
+    from skydesk.plans import reports as jobs
+
+    base = f"{data_dir}/odd"
+    rows = pq.read_table(f"{base}/passengers.parquet").to_pylist()
+
+    by_form = defaultdict(set)
+    for r in rows:
+        if r["passenger_name"] is not None:
+            by_form[name_form_value(r["passenger_name"])].add(r["passenger_id"])
+    expected = {f: (len(ids), min(ids), max(ids)) for f, ids in by_form.items() if len(ids) >= 2}
+    got = {r.name_form: (r.n_passengers, r.min_passenger_id, r.max_passenger_id)
+           for r in jobs.duplicate_passenger_names(spark, base).collect()}
+    assert got == expected
+
+    expected_rules = Counter(
+        (r["passenger_id"], rule) for r in rows for rule in _brute_force_rules(r["passenger_name"])
+    )
+    got_rules = Counter((r.passenger_id, r.rule) for r in jobs.passenger_rule_violations(spark, base).collect())
+    assert got_rules == expected_rules

@@ -42,3 +42,20 @@ def test_quantiles_have_small_rank_error(spark, data_dir):
     for row in sketches.approx_time_to_ticket_quantiles(t.tickets, t.reservations).collect():
         rank = sum(1 for d in delays if d <= row.delay_hours)
         assert abs(rank - row.q * n) <= 0.01 * n + 1
+
+
+def test_requested_reservations_per_day_within_five_percent(spark, data_dir):
+    from skydesk.functions.time import utc_date
+
+    t = load_tables(spark, f"{data_dir}/sf0.01")
+    approx = sketches.approx_distinct_requested_reservations_by_day(t.ticket_requests)
+    exact = (
+        t.ticket_requests.where(F.col("requested_at").isNotNull() & F.col("reservation_id").isNotNull())
+        .groupBy(utc_date("requested_at").alias("request_date"))
+        .agg(F.count_distinct("reservation_id").alias("exact"))
+    )
+    joined = approx.join(exact, "request_date", "full")
+    assert joined.where(F.col("exact").isNull() | F.col("approx_reservations").isNull()).count() == 0
+    assert joined.where(
+        F.abs(F.col("approx_reservations") - F.col("exact")) > 0.05 * F.col("exact")
+    ).count() == 0
