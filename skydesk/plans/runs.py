@@ -2,7 +2,10 @@
 
 Each ``*_job`` takes explicit output folders; the ``(spark, base_dir)`` forms
 write under a fresh folder inside the cluster's shared folder
-(``spark.checkpoint.dir``) and return the written result read back.
+(``spark.checkpoint.dir``) and return the written result read back. Whole
+tables are written only where nothing exists yet, so a job never deletes a
+folder it did not make; only batch folders, the job's own output, are
+replaced when their batch is retried.
 Intermediate results used by several outputs are written once and read back,
 which cuts their lineage: a lost executor then recomputes from the written
 table, not from the raw feed.
@@ -95,7 +98,7 @@ def reservation_status_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     new = ops.issue_tickets(t.ticket_requests, t.staff, t.reservations, t.tickets)
     refreshed = sync_reservation_status(t.reservations, ops.current_tickets(t.tickets, new))
     out = new_work_dir(spark, "reservations")
-    refreshed.write.mode("overwrite").parquet(out)
+    refreshed.write.mode("errorifexists").parquet(out)
     return spark.read.schema(RESERVATIONS).parquet(out)
 
 
@@ -109,7 +112,7 @@ def tickets_table_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     t = load_tables(spark, base_dir)
     table = new_work_dir(spark, "tickets_table")
-    reports.distinct_tickets(t.tickets).write.mode("overwrite").parquet(table)
+    reports.distinct_tickets(t.tickets).write.mode("errorifexists").parquet(table)
     for _ in range(2):
         stored = spark.read.schema(TICKETS).parquet(table)
         new = ops.issue_tickets(t.ticket_requests, t.staff, t.reservations, stored)
@@ -132,7 +135,7 @@ def table_ingest_job(spark: SparkSession, base_dir: str, out_dir: str) -> DataFr
     }
     parts = []
     for name, df in frames.items():
-        df.write.mode("overwrite").parquet(table_path(out_dir, name))
+        df.write.mode("errorifexists").parquet(table_path(out_dir, name))
         written = spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(out_dir, name))
         counts = written.groupBy(*written.columns).agg(F.count(F.lit(1)).alias("n")).agg(
             F.sum("n").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct_rows")
@@ -161,7 +164,7 @@ def integrity_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Violation counts per table and check, written as a report table."""
     t = load_tables(spark, base_dir)
     out = new_work_dir(spark, "integrity_audit")
-    integrity.integrity_audit(t.as_dict()).write.mode("overwrite").parquet(out)
+    integrity.integrity_audit(t.as_dict()).write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 
@@ -182,7 +185,7 @@ def report_tables_refresh_job(t: Tables, out_dir: str) -> DataFrame:
     parts = []
     for name in REPORT_NAMES:
         path = f"{out_dir}/{name}"
-        built[name].write.mode("overwrite").parquet(path)
+        built[name].write.mode("errorifexists").parquet(path)
         written = spark.read.parquet(path)
         written.createOrReplaceTempView(name)
         parts.append(written.agg(F.count(F.lit(1)).alias("n_rows")).select(
