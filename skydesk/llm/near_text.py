@@ -50,7 +50,7 @@ def described(documents: DataFrame, shingle_words: int) -> DataFrame:
                 counts.append(len(codes))
                 keys.append((codes.sum(), mixed(codes ^ np.uint64(0x5BD1E995)).sum()))
                 tokens.append(least[:TOKENS].view(np.int32))
-                sketches.append(np.packbits((least * np.uint32(0x9E3779B1)) >> np.uint32(31)).tobytes())
+                sketches.append(np.packbits((least * np.uint32(0x9E3779B1)) >> np.uint32(31)).view(np.int64))
             keys = np.array(keys, np.uint64).reshape(-1, 2).view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [
@@ -59,29 +59,33 @@ def described(documents: DataFrame, shingle_words: int) -> DataFrame:
                     pa.array(keys[:, 0]),
                     pa.array(keys[:, 1]),
                     pa.ListArray.from_arrays(np.arange(len(counts) + 1, dtype=np.int32) * TOKENS, np.concatenate(tokens)),
-                    binaries(sketches),
+                    pa.ListArray.from_arrays(np.arange(len(counts) + 1, dtype=np.int32) * (BITS // 64), np.concatenate(sketches)),
                 ],
                 ["doc_id", "n_shingles", "key_a", "key_b", "tokens", "sketch"],
             )
 
     return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        describe, "doc_id long, n_shingles long, key_a long, key_b long, tokens array<int>, sketch binary"
+        describe, "doc_id long, n_shingles long, key_a long, key_b long, tokens array<int>, sketch array<long>"
     )
 
 
-def _compare(nodes: DataFrame, similarity: float) -> DataFrame:
-    """Edges that join documents of a node whose sketches allow the similarity.
+def _most_apart(similarity: float) -> int:
+    """In how many bits the sketches of linked documents may differ.
 
     Sketches of documents with similarity s agree in (1 + s) / 2 of their
     bits; four standard deviations less still count.
     """
     agree = (1 + similarity) / 2
-    most = BITS * (1 - agree) + 4 * (BITS * agree * (1 - agree)) ** 0.5
+    return int(BITS * (1 - agree) + 4 * (BITS * agree * (1 - agree)) ** 0.5)
+
+
+def _compare(nodes: DataFrame, most: int) -> DataFrame:
+    """Edges that join documents of a node whose sketches differ in at most ``most`` bits."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in whole_groups(batches, ["node"]):
             node, ids = group["node"].to_numpy(), group["doc_id"].to_numpy()
-            bits = value_bytes(one(group["sketch"]))[0].view(np.uint64).reshape(-1, BITS // 64)
+            bits = one(group["sketch"]).flatten().to_numpy().view(np.uint64).reshape(-1, BITS // 64)
             pairs = []
             for step in range(1, len(ids)):
                 left = np.flatnonzero(node[step:] == node[:-step])
@@ -99,25 +103,35 @@ def _compare(nodes: DataFrame, similarity: float) -> DataFrame:
 def clusters(sets: DataFrame, similarity: float, trees: int, branches: int, depth: int, node_size: int) -> DataFrame:
     """(doc_id, cluster) for documents that may be linked; linked documents share a cluster.
 
-    ``sets`` has a row for each distinct set.
+    ``sets`` has a row for each distinct set. In a large node, documents whose
+    sketch is within ``most`` bits of one member's go no further: all that
+    they may be linked with are within twice as many, and join that member too.
     """
+    most = _most_apart(similarity)
 
     def child(pick: int):
         position = F.pmod(F.xxhash64("node", F.lit(pick)), F.lit(TOKENS)).cast("int")
         return F.xxhash64("node", position, F.get("tokens", position))
 
+    apart = sum((F.bit_count(F.get("sketch", F.lit(i)).bitwiseXOR(F.get("hub_sketch", F.lit(i)))) for i in range(BITS // 64)), F.lit(0))
     front = sets.withColumn("node", F.explode(F.array(*[F.lit(t).cast("long") for t in range(trees)])))
     edges = []
     for level in range(depth):
         rows = front.select("doc_id", "sketch", F.explode(F.array(*[child(p) for p in range(branches)])).alias("node"))
         sizes = rows.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
         rows = saved(rows.join(sizes, "node"), "tree_nodes")
-        edges.append(_compare(rows.where(F.col("size") <= node_size), similarity))
+        edges.append(_compare(rows.where(F.col("size") <= node_size), most))
         large = rows.where(F.col("size") > node_size)
         if level == depth - 1:
             least = large.groupBy("node").agg(F.min("doc_id").alias("b"))
             edges.append(large.join(least, "node").select(F.col("doc_id").alias("a"), "b"))
-        elif large.isEmpty():
+            break
+        pick = F.xxhash64("node", "doc_id")
+        hubs = large.groupBy("node").agg(F.min_by("doc_id", pick).alias("hub"), F.min_by("sketch", pick).alias("hub_sketch"))
+        large = saved(large.join(hubs, "node").select("node", "doc_id", "hub", apart.alias("apart")), "large_nodes")
+        edges.append(large.where(F.col("apart") <= 2 * most).select(F.col("doc_id").alias("a"), F.col("hub").alias("b")))
+        large = large.where(F.col("apart") > most)
+        if large.isEmpty():
             break
         front = large.select("node", "doc_id").join(sets, "doc_id")
     found = edges[0]
@@ -205,7 +219,7 @@ def _links(documents: DataFrame, places: DataFrame, shingle_words: int, percent:
 
     grouped = places.groupBy("doc_id").agg(F.collect_list(F.struct("cluster", "block", "asks")).alias("places"))
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    found = texts.join(grouped, "doc_id").select("doc_id", "places", "text")
+    found = texts.join(grouped.hint("merge"), "doc_id").select("doc_id", "places", "text")
     found = found.mapInArrow(sets, "doc_id long, places array<struct<cluster: long, block: long, asks: boolean>>, codes binary")
     found = found.select("doc_id", "codes", F.inline("places")).repartition("cluster", "block").sortWithinPartitions("cluster", "block")
     return found.mapInArrow(compare, "a long, b long")
