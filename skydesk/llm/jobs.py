@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skydesk.llm import language, near_text, packing, quality, records
+from skydesk.llm import fingerprints, language, near_text, near_vectors, ngram_scores, packing, pieces, quality, records
 from skydesk.llm.storage import table
 from skydesk.sources.sinks import new_work_dir
 
@@ -56,3 +56,27 @@ def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
     packed = packing.pack(table(spark, base_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), end=1)
     return packed.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def near_duplicate_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of embeddings with a cosine of 0.9 or more, whatever their labels."""
+    return near_vectors.near_duplicates(table(spark, base_dir, "embeddings"))
+
+
+def varied_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Encode each document with a tenth of the merges skipped, decode it, and tell whether the text came back."""
+    model = tokenizer_file("piece_bpe_32k.model")
+    back = pieces.decode(pieces.encode(table(spark, base_dir, "documents"), model, dropout=0.1, seed=1), model)
+    same = F.coalesce("text", F.lit("")) == F.col("decoded")
+    return back.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_pieces"), F.crc32("ids").alias("ids_crc32"), same.alias("lossless"))
+
+
+def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stupid-backoff score of each document under counts of the whole corpus."""
+    return ngram_scores.scores(table(spark, base_dir, "documents"))
+
+
+def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fingerprint of each document, and how alike it is to that of its edited text and of the next document."""
+    parts = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return fingerprints.fingerprints(table(spark, base_dir, "documents"), parts)
