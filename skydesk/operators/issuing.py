@@ -21,20 +21,14 @@ Plan shape, chosen for very large feeds with hot keys:
 - Requests are collapsed with a grouped aggregate on the four columns; map-side
   partial aggregation removes repeats before the shuffle, and the shuffle key
   is the whole request, which no single reservation or desk can skew.
-- Rows with a null column never enter a join, so null keys cannot pile into
-  one shuffle partition.
-- The staff roster is joined by a size-checked broadcast (a hot desk then
-  costs nothing); reservations and ticket keys are de-duplicated per key
-  before the join, so the request side is only ever matched to one row.
+- Rows with a null column never enter the joins of validation.
+- Joins are ordinary ones at every size; adaptive execution broadcasts the staff
+  roster and splits the partitions of hot reservations and desks. Reservations
+  and ticket keys are reduced to one row per key before they are joined.
 - The winner of each reservation is a ``min(struct(...))`` aggregate, which
-  partial aggregation reduces per task however many requests compete, and is
-  joined back on reservation_id, the partitioning the inputs already share;
-  no window has to hold a whole reservation's requests in one task.
-- Reservations that hold a large share of the feed are found with a bounded
-  frequent-items summary and salted (:mod:`skydesk.functions.skew`): the
-  joins run on (reservation_id, salt), so a reservation asked for by a third
-  of the feed is spread over many tasks instead of landing in one, and the
-  label join reuses the salted partitioning of the validation join.
+  partial aggregation reduces per task however many requests compete. New
+  tickets are made from the winners alone; only callers that need the outcome
+  of every request join the winners back.
 """
 
 from __future__ import annotations
@@ -44,14 +38,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skydesk.functions.sizing import broadcast_if_small
-from skydesk.functions.skew import (
-    SALT,
-    hot_key_salts,
-    may_hold_hot_keys,
-    repeat_per_salt,
-    salt_rows,
-)
 from skydesk.sources.schemas import REQUEST_KEY
 
 ISSUED = "ISSUED"
@@ -104,9 +90,9 @@ def dedup_requests(requests: DataFrame) -> DataFrame:
 
 
 def known_staff(staff: DataFrame) -> DataFrame:
-    """Distinct roster ids with a ``_known_staff`` flag, broadcast when the roster is small."""
+    """Distinct roster ids with a ``_known_staff`` flag."""
     ids = staff.select("staff_id").where(F.col("staff_id").isNotNull()).distinct()
-    return broadcast_if_small(ids.withColumn("_known_staff", F.lit(True)), bound_by=staff)
+    return ids.withColumn("_known_staff", F.lit(True))
 
 
 def distinct_reservations(reservations: DataFrame) -> DataFrame:
@@ -151,14 +137,11 @@ def classify_requests(
     staff: DataFrame,
     reservations: DataFrame,
     tickets: DataFrame,
-    salts: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``outcome`` (a validation outcome or ELIGIBLE) to de-duplicated requests.
 
     ``requests`` must already hold one row per request; its other columns are
-    carried through unchanged. With ``salts`` (see :func:`hot_reservations`)
-    the reservation join runs on (reservation_id, salt) and the result keeps
-    the ``_salt`` column for :func:`settle_eligible`.
+    carried through unchanged.
     """
     cols = requests.columns
     incomplete = requests.where(~complete_request()).withColumn(
@@ -166,15 +149,8 @@ def classify_requests(
     )
     checks = _reservation_checks(reservations, tickets)
     complete = requests.where(complete_request()).join(known_staff(staff), "staff_id", "left")
-    keys = ["reservation_id"]
-    if salts is not None:
-        complete = salt_rows(complete, salts, "reservation_id", ["request_id", "staff_id", "requested_at"])
-        checks = repeat_per_salt(checks, salts, "reservation_id")
-        keys = ["reservation_id", SALT]
-        incomplete = incomplete.withColumn(SALT, F.lit(0))
-        cols = [*cols, SALT]
     checked = (
-        complete.join(checks, keys, "left")
+        complete.join(checks, "reservation_id", "left")
         .withColumn(
             "outcome",
             F.when(F.col("_known_staff").isNull(), F.lit(UNKNOWN_STAFF))
@@ -188,47 +164,38 @@ def classify_requests(
     return incomplete.select(*cols, "outcome").unionByName(checked)
 
 
-def settle_eligible(
-    classified: DataFrame, order_prefix: Sequence[str] = (), salts: DataFrame | None = None
-) -> DataFrame:
-    """Turn ELIGIBLE into ISSUED for each reservation's first request, else ALREADY_TICKETED.
+SETTLING_ORDER = ["requested_at", "request_id", "staff_id"]
+
+
+def winning_requests(classified: DataFrame, order_prefix: Sequence[str] = ()) -> DataFrame:
+    """The first ELIGIBLE request of each reservation: reservation_id and the ordering columns.
 
     The order is ``order_prefix`` (for instance a batch date, earlier batches
-    winning) followed by requested_at, request_id and staff_id. Other outcomes
-    pass through unchanged. With ``salts``, ``classified`` carries the
-    ``_salt`` of :func:`classify_requests`; each hot reservation's winner is
-    repeated per salt and joined on (reservation_id, salt), and ``_salt`` is
-    dropped from the result.
+    winning) followed by requested_at, request_id and staff_id.
     """
-    order = [*order_prefix, "requested_at", "request_id", "staff_id"]
     eligible = classified.where(F.col("outcome") == ELIGIBLE)
-    winners = eligible.groupBy("reservation_id").agg(F.min(F.struct(*order)).alias("_w"))
-    keys = ["reservation_id"]
-    if salts is not None:
-        winners = repeat_per_salt(winners, salts, "reservation_id")
-        keys = ["reservation_id", SALT]
+    first = F.min(F.struct(*order_prefix, *SETTLING_ORDER)).alias("_w")
+    return eligible.groupBy("reservation_id").agg(first).select("reservation_id", "_w.*")
+
+
+def settle_eligible(classified: DataFrame, order_prefix: Sequence[str] = ()) -> DataFrame:
+    """Turn ELIGIBLE into ISSUED for each reservation's first request, else ALREADY_TICKETED.
+
+    See :func:`winning_requests` for the order. Other outcomes pass through
+    unchanged.
+    """
+    order = [*order_prefix, *SETTLING_ORDER]
+    winners = winning_requests(classified, order_prefix).select("reservation_id", F.struct(*order).alias("_w"))
     wins = F.lit(True)
     for c in order:
         wins = wins & (F.col(c) == F.col(f"_w.{c}"))
-    out_cols = [c for c in classified.columns if c != SALT]
     settled = (
-        eligible.join(winners, keys, "left")
+        classified.where(F.col("outcome") == ELIGIBLE)
+        .join(winners, "reservation_id", "left")
         .withColumn("outcome", F.when(wins, F.lit(ISSUED)).otherwise(F.lit(ALREADY_TICKETED)))
-        .select(*out_cols)
+        .select(*classified.columns)
     )
-    return classified.where(F.col("outcome") != ELIGIBLE).select(*out_cols).unionByName(settled)
-
-
-def hot_reservations(requests: DataFrame) -> DataFrame | None:
-    """Salt counts of the reservation ids holding a large share of ``requests``.
-
-    At most ``1/HOT_SHARE`` rows, so it is broadcast; see
-    :mod:`skydesk.functions.skew`. None when the feed has too few rows for
-    any reservation to be hot, which leaves the joins unsalted.
-    """
-    if not may_hold_hot_keys(requests):
-        return None
-    return hot_key_salts(requests, "reservation_id")
+    return classified.where(F.col("outcome") != ELIGIBLE).unionByName(settled)
 
 
 def validate_requests(
@@ -236,36 +203,32 @@ def validate_requests(
     staff: DataFrame,
     reservations: DataFrame,
     tickets: DataFrame,
-    salts: DataFrame | None = None,
 ) -> DataFrame:
     """One row per request with its validation outcome (ELIGIBLE if none fails)."""
-    if salts is None:
-        salts = hot_reservations(requests)
-    classified = classify_requests(
-        dedup_requests(requests).select(*REQUEST_KEY), staff, reservations, tickets, salts
-    )
-    return classified.drop(SALT)
+    return classify_requests(dedup_requests(requests).select(*REQUEST_KEY), staff, reservations, tickets)
 
 
 def resolve_competing_requests(
     requests: DataFrame, staff: DataFrame, reservations: DataFrame, tickets: DataFrame
 ) -> DataFrame:
     """One row per request with its final outcome; at most one ISSUED per reservation."""
-    salts = hot_reservations(requests)
-    classified = classify_requests(
-        dedup_requests(requests).select(*REQUEST_KEY), staff, reservations, tickets, salts
-    )
-    return settle_eligible(classified, salts=salts)
+    return settle_eligible(validate_requests(requests, staff, reservations, tickets))
 
 
 def tickets_from_issued(resolved: DataFrame) -> DataFrame:
-    """The ticket rows of ISSUED requests; ``issued_at`` is ``requested_at``."""
-    return resolved.where(F.col("outcome") == ISSUED).select(
+    """The ticket rows of ISSUED requests."""
+    return tickets_of(resolved.where(F.col("outcome") == ISSUED))
+
+
+def tickets_of(winners: DataFrame, *cols: str) -> DataFrame:
+    """The tickets that winning requests get, ``issued_at`` the request instant; ``cols`` are kept."""
+    return winners.select(
         ticket_no_for("reservation_id").alias("ticket_no"),
         "reservation_id",
         "staff_id",
         F.col("requested_at").alias("issued_at"),
         "request_id",
+        *cols,
     )
 
 
@@ -273,9 +236,7 @@ def issue_tickets(
     requests: DataFrame, staff: DataFrame, reservations: DataFrame, tickets: DataFrame
 ) -> DataFrame:
     """New tickets that a batch of requests issues against prior reservations."""
-    return tickets_from_issued(
-        resolve_competing_requests(requests, staff, reservations, tickets)
-    )
+    return tickets_of(winning_requests(validate_requests(requests, staff, reservations, tickets)))
 
 
 def rejected_requests(resolved: DataFrame) -> DataFrame:

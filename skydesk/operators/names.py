@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skydesk.functions.names import name_form
-from skydesk.functions.skew import may_hold_hot_keys, salted_join
 
 
 def _with_form(passengers: DataFrame) -> DataFrame:
@@ -44,11 +43,4 @@ def passenger_name_lookup(queries: DataFrame, passengers: DataFrame) -> DataFram
         queries.select("query").where(F.col("query").isNotNull()).distinct()
         .withColumn("name_form", name_form(F.col("query")))
     )
-    # A very common name would put all its passengers in one task: the
-    # passenger side is salted on hot forms and each query repeated per salt.
-    named = _with_form(passengers)
-    if may_hold_hot_keys(passengers):
-        matched = salted_join(named, q, "name_form", "inner", ["passenger_id"])
-    else:
-        matched = named.join(q, "name_form")
-    return matched.select("query", "passenger_id", "passenger_name")
+    return _with_form(passengers).join(q, "name_form").select("query", "passenger_id", "passenger_name")

@@ -6,13 +6,10 @@ id are copies). The stored reservation ``status`` is never trusted; whether a
 reservation is ticketed is decided by the tickets table.
 
 Fact rows meet their dimension rows (staff, flights, passengers, reservations)
-through :func:`skydesk.functions.skew.dimension_join`: a broadcast when the
-dimension's table is within the proven size bound, which keeps popular
-flights and busy desks out of the shuffles altogether, and otherwise a
-shuffle join on the key with hot keys salted. Dimensions are reduced to one
-row per key first, so joins never multiply rows. Tickets are de-duplicated
-after a shuffle on reservation_id, the key of their next join, so that join
-needs no second shuffle.
+in ordinary joins, the same at every size: adaptive execution broadcasts a side
+that turns out small and splits the partitions of popular flights and busy
+desks. Dimensions are reduced to one row per key first, so joins never multiply
+rows. Lookups apply the caller's ids before any row is shuffled.
 """
 
 from __future__ import annotations
@@ -21,8 +18,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from skydesk.functions.sizing import broadcast_if_small
-from skydesk.functions.skew import dimension_join
 from skydesk.functions.time import utc_date
 from skydesk.operators.issuing import (
     TICKET_COLUMNS,
@@ -33,12 +28,8 @@ from skydesk.operators.issuing import (
 
 
 def distinct_tickets(tickets: DataFrame) -> DataFrame:
-    """Tickets with exact repeated rows removed, hash-partitioned by reservation_id.
-
-    A reservation holds at most a ticket and its reissue, so the key carries
-    no skew, and the partitioning is the one the join to reservations needs.
-    """
-    return tickets.select(*TICKET_COLUMNS).repartition("reservation_id").distinct()
+    """Tickets with exact repeated rows removed; each task drops its own repeats before the shuffle."""
+    return tickets.select(*TICKET_COLUMNS).distinct()
 
 
 def flight_calendar(flights: DataFrame, *cols: str) -> DataFrame:
@@ -46,40 +37,24 @@ def flight_calendar(flights: DataFrame, *cols: str) -> DataFrame:
     return flights.select("flight_id", *cols).dropDuplicates(["flight_id"])
 
 
-def join_flights(
-    big: DataFrame, flights: DataFrame, *cols: str, how: str = "inner", fact_bound: DataFrame | None = None
-) -> DataFrame:
-    """Attach flight columns to fact rows by flight_id (see dimension_join).
+def join_flights(big: DataFrame, flights: DataFrame, *cols: str, how: str = "inner") -> DataFrame:
+    """Attach flight columns to fact rows by flight_id."""
+    return big.join(flight_calendar(flights, *cols), "flight_id", how)
 
-    ``fact_bound`` is the table the fact rows come from, for the hot-key check.
-    """
-    return dimension_join(
-        big, flight_calendar(flights, *cols), "flight_id", how, bound_by=flights, fact_bound=fact_bound
-    )
 
+def join_passengers(big: DataFrame, passengers: DataFrame, how: str = "inner") -> DataFrame:
+    """Attach passenger names to fact rows by passenger_id."""
+    return big.join(passenger_names(passengers), "passenger_id", how)
 
-def join_passengers(
-    big: DataFrame, passengers: DataFrame, how: str = "inner", fact_bound: DataFrame | None = None
-) -> DataFrame:
-    """Attach passenger names to fact rows by passenger_id (see dimension_join)."""
-    return dimension_join(
-        big, passenger_names(passengers), "passenger_id", how, bound_by=passengers, fact_bound=fact_bound
-    )
 
-
-def join_reservations(
-    big: DataFrame, reservations: DataFrame, *cols: str, how: str = "inner", fact_bound: DataFrame | None = None
-) -> DataFrame:
+def join_reservations(big: DataFrame, reservations: DataFrame, *cols: str, how: str = "inner") -> DataFrame:
     """Attach reservation columns (one row per id) to fact rows by reservation_id."""
-    res = distinct_reservations(reservations).select("reservation_id", *cols)
-    return dimension_join(big, res, "reservation_id", how, bound_by=reservations, fact_bound=fact_bound)
+    return big.join(distinct_reservations(reservations).select("reservation_id", *cols), "reservation_id", how)
 
 
 def staff_roster(staff: DataFrame) -> DataFrame:
-    """Staff (one row per staff_id) with names, broadcast when small."""
-    return broadcast_if_small(
-        staff.select("staff_id", "staff_name").dropDuplicates(["staff_id"]), bound_by=staff
-    )
+    """Staff, one row per staff_id, with names."""
+    return staff.select("staff_id", "staff_name").dropDuplicates(["staff_id"])
 
 
 def passenger_names(passengers: DataFrame) -> DataFrame:
@@ -97,10 +72,10 @@ def ticket_details(
 ) -> DataFrame:
     """One readable row per ticket whose reservation, passenger, flight and staff exist."""
     tk = distinct_tickets(tickets) if distinct else tickets.select(*TICKET_COLUMNS)
-    with_res = join_reservations(tk, reservations, "passenger_id", "flight_id", fact_bound=tickets)
-    with_names = join_passengers(with_res, passengers, fact_bound=tickets)
+    with_res = join_reservations(tk, reservations, "passenger_id", "flight_id")
+    with_names = join_passengers(with_res, passengers)
     return (
-        join_flights(with_names, flights, "flight_no", "departs_at", fact_bound=tickets)
+        join_flights(with_names, flights, "flight_no", "departs_at")
         .join(staff_roster(staff), "staff_id")
         .select(
             "ticket_no",
@@ -150,16 +125,17 @@ def reservations_per_flight(reservations: DataFrame, tickets: DataFrame) -> Data
     )
 
 
-def flight_summary(flights: DataFrame, reservations: DataFrame, tickets: DataFrame) -> DataFrame:
-    """Per flight, empty ones included: reservations, ticketed and pending."""
+def flight_summary(flights: DataFrame, reservations: DataFrame, tickets: DataFrame, *cols: str) -> DataFrame:
+    """Per flight, empty ones included: reservations, ticketed and pending; ``cols`` are more flight columns."""
     counts = reservations_per_flight(reservations, tickets)
     return (
-        flights.select("flight_id", "flight_no")
+        flights.select("flight_id", "flight_no", *cols)
         .dropDuplicates(["flight_id"])
         .join(counts, "flight_id", "left")
         .select(
             "flight_id",
             "flight_no",
+            *cols,
             F.coalesce(F.col("n_reservations"), F.lit(0)).cast("long").alias("n_reservations"),
             F.coalesce(F.col("n_ticketed"), F.lit(0)).cast("long").alias("n_ticketed"),
         )
@@ -175,10 +151,10 @@ def passenger_itinerary(
     ``passenger_ids`` is a DataFrame with a ``passenger_id`` column; it is
     applied as a semi-join so that it may be as large as the caller needs.
     """
-    chosen = distinct_reservations(reservations).join(
-        passenger_ids.select("passenger_id").distinct(), "passenger_id", "left_semi"
+    chosen = distinct_reservations(
+        reservations.join(passenger_ids.select("passenger_id").distinct(), "passenger_id", "left_semi")
     )
-    res = join_flights(chosen, flights, "flight_no", "departs_at", fact_bound=reservations)
+    res = join_flights(chosen, flights, "flight_no", "departs_at")
     ticket_nos = tickets.select("reservation_id", "ticket_no").distinct()
     return res.join(ticket_nos, "reservation_id", "left").select(
         "passenger_id", "reservation_id", "flight_no", "departs_at", "ticket_no"
@@ -190,12 +166,12 @@ def flight_manifest(
 ) -> DataFrame:
     """Ticketed passengers on the given flights (``flight_ids`` has ``flight_id``)."""
     res = (
-        distinct_reservations(reservations)
-        .select("reservation_id", "flight_id", "passenger_id")
+        reservations.select("reservation_id", "flight_id", "passenger_id")
         .join(flight_ids.select("flight_id").distinct(), "flight_id", "left_semi")
+        .dropDuplicates(["reservation_id"])
     )
     ticketed = distinct_tickets(tickets).select("ticket_no", "reservation_id").join(res, "reservation_id")
-    return join_passengers(ticketed, passengers, fact_bound=tickets).select(
+    return join_passengers(ticketed, passengers).select(
         "flight_id", "passenger_id", "passenger_name", "ticket_no"
     )
 
@@ -210,14 +186,14 @@ def day_manifest(
         utc_date("departs_at") == date_literal(day)
     ).dropDuplicates(["flight_id"])
     manifest = flight_manifest(on_day, reservations, tickets, passengers)
-    return dimension_join(manifest, on_day, "flight_id", bound_by=flights, fact_bound=tickets).select(
+    return manifest.join(on_day, "flight_id").select(
         "flight_id", "flight_no", "departs_at", "passenger_id", "passenger_name", "ticket_no"
     )
 
 
 def flight_number_summary(flights: DataFrame, reservations: DataFrame, tickets: DataFrame) -> DataFrame:
     """Per flight number over its departures: departures, reservations, tickets, span."""
-    per_flight = join_flights(flight_summary(flights, reservations, tickets), flights, "departs_at", fact_bound=flights)
+    per_flight = flight_summary(flights, reservations, tickets, "departs_at")
     return per_flight.groupBy("flight_no").agg(
         F.count(F.lit(1)).alias("n_departures"),
         F.sum("n_reservations").cast("long").alias("n_reservations"),
@@ -230,7 +206,7 @@ def flight_number_summary(flights: DataFrame, reservations: DataFrame, tickets:
 def tickets_by_departure_day(flights: DataFrame, reservations: DataFrame, tickets: DataFrame) -> DataFrame:
     """Per UTC departure date: departures, their reservations and ticketed ones."""
     return (
-        join_flights(flight_summary(flights, reservations, tickets), flights, "departs_at", fact_bound=flights)
+        flight_summary(flights, reservations, tickets, "departs_at")
         .groupBy(utc_date("departs_at").alias("departure_date"))
         .agg(
             F.count(F.lit(1)).alias("n_flights"),
@@ -243,7 +219,7 @@ def tickets_by_departure_day(flights: DataFrame, reservations: DataFrame, ticket
 def pending_by_departure_day(flights: DataFrame, reservations: DataFrame, tickets: DataFrame) -> DataFrame:
     """Per UTC departure date, zeros included: reservations still without a ticket."""
     return (
-        join_flights(flight_summary(flights, reservations, tickets), flights, "departs_at", fact_bound=flights)
+        flight_summary(flights, reservations, tickets, "departs_at")
         .groupBy(utc_date("departs_at").alias("departure_date"))
         .agg(F.sum("n_pending").cast("long").alias("n_pending"))
     )
@@ -376,10 +352,7 @@ def unticketed_departed(as_of, reservations: DataFrame, flights: DataFrame, tick
     departed = flights.select("flight_id", "departs_at").where(
         F.col("departs_at") < instant_literal(as_of)
     ).dropDuplicates(["flight_id"])
-    return dimension_join(
-        pending_reservations(reservations, tickets), departed, "flight_id",
-        bound_by=flights, fact_bound=reservations,
-    ).select("reservation_id", "passenger_id", "flight_id", "departs_at")
+    return pending_reservations(reservations, tickets).join(departed, "flight_id").select("reservation_id", "passenger_id", "flight_id", "departs_at")
 
 
 def stuck_reservations(
@@ -392,10 +365,8 @@ def stuck_reservations(
     from skydesk.operators.issuing import known_staff, valid_request
 
     pending = pending_reservations(reservations, tickets).select("reservation_id", "reserved_at")
-    rows = dimension_join(
-        requests.where(F.col("reservation_id").isNotNull()), pending, "reservation_id",
-        bound_by=reservations, fact_bound=requests,
-    ).join(known_staff(staff), "staff_id", "left")
+    rows = requests.where(F.col("reservation_id").isNotNull()).join(pending, "reservation_id")
+    rows = rows.join(known_staff(staff), "staff_id", "left")
     return (
         rows.groupBy("reservation_id")
         .agg(
@@ -441,3 +412,45 @@ def reissued_tickets(tickets: DataFrame) -> DataFrame:
     return per_reservation.where(F.col("reissue_ticket_no").isNotNull()).withColumn(
         "hours_to_reissue", hours_between("original_issued_at", "reissued_at")
     )
+
+
+def flight_ticketing_progress(flights: DataFrame, reservations: DataFrame, tickets: DataFrame) -> DataFrame:
+    """Per departure and whole hours before it: tickets issued then, and all tickets issued up to then.
+
+    Hours are rounded down, so a ticket issued within the last hour counts at 0
+    and one issued after departure below 0. Flights without tickets have no
+    rows. Tickets are summed by hour before the running total, which so holds
+    a row for each hour of a flight and not for each ticket.
+    """
+    from skydesk.functions.time import MICROS_PER_HOUR, floor_div, micros_between
+
+    booked = join_reservations(tickets.select("ticket_no", "reservation_id", "issued_at").distinct(), reservations, "flight_id")
+    hourly = (
+        join_flights(booked, flights, "flight_no", "departs_at")
+        .withColumn("hours_before", floor_div(micros_between("issued_at", "departs_at"), MICROS_PER_HOUR))
+        .groupBy("flight_id", "flight_no", "departs_at", "hours_before")
+        .agg(F.count(F.lit(1)).alias("n_tickets"))
+    )
+    so_far = Window.partitionBy("flight_id").orderBy(F.desc("hours_before"))
+    booked_in_all = distinct_reservations(reservations).groupBy("flight_id").agg(F.count(F.lit(1)).alias("n_reservations"))
+    return hourly.withColumn("cumulative_tickets", F.sum("n_tickets").over(so_far)).join(booked_in_all, "flight_id").select(
+        "flight_id", "flight_no", "departs_at", "hours_before", "n_tickets", "cumulative_tickets", "n_reservations"
+    )
+
+
+def flight_load(flights: DataFrame, seats: DataFrame, reservations: DataFrame, tickets: DataFrame) -> DataFrame:
+    """Per departure: seats, how much of them is ticketed, and reservations beyond them.
+
+    Seats are null where none are known; a negative number counts as 0.
+    """
+    known = seats.select("flight_id", F.when(F.col("seats") < 0, 0).otherwise(F.col("seats")).alias("seats")).dropDuplicates(["flight_id"])
+    return flight_summary(flights, reservations, tickets, "departs_at").join(known, "flight_id", "left").select(
+        "flight_id",
+        "flight_no",
+        "departs_at",
+        "seats",
+        "n_reservations",
+        "n_ticketed",
+        F.when(F.col("seats") > 0, F.col("n_ticketed") / F.col("seats")).alias("load_factor"),
+        F.when(F.col("seats").isNotNull(), F.greatest(F.col("n_reservations") - F.col("seats"), F.lit(0))).alias("n_overbooked"),
+    )

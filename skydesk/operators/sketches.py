@@ -1,9 +1,9 @@
 """Approximate answers from mergeable sketches.
 
-HyperLogLog++ (``approx_count_distinct``) and the Greenwald-Khanna quantile
-summary (``percentile_approx``) are built per task and merged in the shuffle,
-so each group costs a fixed-size sketch whatever its number of rows; a hot
-flight or day never has to collect its values in one place.
+The Greenwald-Khanna quantile summary (``percentile_approx``) is built per task
+and merged in the shuffle. Distinct counts per flight and day are exact: most
+groups are small, where a sketch that is off by one is off by many per cent, and
+each distinct pair is shuffled once.
 """
 
 from __future__ import annotations
@@ -14,28 +14,29 @@ from pyspark.sql import functions as F
 from skydesk.functions.time import hours_between, utc_date
 from skydesk.operators.reports import distinct_tickets, join_reservations
 
-# Relative standard deviation of the distinct-count sketches: 1% keeps each
-# estimate well inside a 5% error bound.
-DISTINCT_RSD = 0.01
 # Accuracy of the quantile summary: rank error about 1/accuracy of n.
 QUANTILE_ACCURACY = 10_000
 
 
 def approx_distinct_passengers_by_flight(reservations: DataFrame) -> DataFrame:
-    """Per flight_id: approximate distinct non-null passenger ids booked on it."""
+    """Per flight_id: distinct non-null passenger ids booked on it."""
     return (
         reservations.where(F.col("passenger_id").isNotNull())
+        .select("flight_id", "passenger_id")
+        .distinct()
         .groupBy("flight_id")
-        .agg(F.approx_count_distinct("passenger_id", DISTINCT_RSD).alias("approx_passengers"))
+        .agg(F.count(F.lit(1)).alias("approx_passengers"))
     )
 
 
 def approx_distinct_requested_reservations_by_day(requests: DataFrame) -> DataFrame:
-    """Per UTC request date: approximate distinct reservation ids requested."""
+    """Per UTC request date: distinct reservation ids requested."""
     return (
         requests.where(F.col("requested_at").isNotNull() & F.col("reservation_id").isNotNull())
-        .groupBy(utc_date("requested_at").alias("request_date"))
-        .agg(F.approx_count_distinct("reservation_id", DISTINCT_RSD).alias("approx_reservations"))
+        .select(utc_date("requested_at").alias("request_date"), "reservation_id")
+        .distinct()
+        .groupBy("request_date")
+        .agg(F.count(F.lit(1)).alias("approx_reservations"))
     )
 
 
@@ -44,7 +45,7 @@ def approx_time_to_ticket_quantiles(
 ) -> DataFrame:
     """Approximate quantiles of the reservation-to-ticket delay in hours."""
     delays = join_reservations(
-        distinct_tickets(tickets), reservations, "reserved_at", fact_bound=tickets
+        distinct_tickets(tickets), reservations, "reserved_at"
     ).select(
         hours_between("reserved_at", "issued_at").alias("delay_hours")
     )

@@ -53,7 +53,7 @@ def request_lag_by_day(requests: DataFrame, max_lag_hours: float = 1.0) -> DataF
 
 def _tickets_with_reservations(tickets: DataFrame, reservations: DataFrame) -> DataFrame:
     return join_reservations(
-        distinct_tickets(tickets), reservations, "flight_id", "reserved_at", fact_bound=tickets
+        distinct_tickets(tickets), reservations, "flight_id", "reserved_at"
     )
 
 
@@ -76,7 +76,7 @@ def tickets_after_departure(tickets: DataFrame, reservations: DataFrame, flights
     """Distinct tickets issued after their reservation's flight departed."""
     return (
         join_flights(
-            _tickets_with_reservations(tickets, reservations), flights, "departs_at", fact_bound=tickets
+            _tickets_with_reservations(tickets, reservations), flights, "departs_at"
         )
         .where(F.col("issued_at") > F.col("departs_at"))
         .select("ticket_no", "reservation_id", "flight_id", "departs_at", "issued_at")
@@ -86,7 +86,7 @@ def tickets_after_departure(tickets: DataFrame, reservations: DataFrame, flights
 def reservations_after_departure(reservations: DataFrame, flights: DataFrame) -> DataFrame:
     """Distinct reservations made after their flight departed, with the delay in hours."""
     return (
-        join_flights(distinct_reservations(reservations), flights, "departs_at", fact_bound=reservations)
+        join_flights(distinct_reservations(reservations), flights, "departs_at")
         .where(F.col("reserved_at") > F.col("departs_at"))
         .select(
             "reservation_id",

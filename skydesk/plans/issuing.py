@@ -127,17 +127,8 @@ def request_replay_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
     requests = ops.dedup_requests(t.ticket_requests).select(
         *ops.REQUEST_KEY, utc_date("received_at").alias("batch_date")
     )
-    salts = ops.hot_reservations(t.ticket_requests)
-    classified = ops.classify_requests(requests, t.staff, t.reservations, t.tickets, salts)
-    settled = ops.settle_eligible(classified, order_prefix=["batch_date"], salts=salts)
-    return settled.where(F.col("outcome") == ops.ISSUED).select(
-        ops.ticket_no_for("reservation_id").alias("ticket_no"),
-        "reservation_id",
-        "staff_id",
-        F.col("requested_at").alias("issued_at"),
-        "request_id",
-        "batch_date",
-    )
+    classified = ops.classify_requests(requests, t.staff, t.reservations, t.tickets)
+    return ops.tickets_of(ops.winning_requests(classified, ["batch_date"]), "batch_date")
 
 
 def staff_hourly_load(spark: SparkSession, base_dir: str) -> DataFrame:

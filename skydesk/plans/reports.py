@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skydesk.operators import integrity, names, reports, sketches, status, timing
-from skydesk.sources.tables import load_tables, read_table
+from skydesk.sources.schemas import FLIGHT_SEATS
+from skydesk.sources.tables import conform, table_path, load_tables, read_table
 
 
 def _t(spark: SparkSession, base_dir: str):
@@ -297,3 +298,16 @@ def approx_heavy_staff(spark: SparkSession, base_dir: str) -> DataFrame:
 def reissued_tickets(spark: SparkSession, base_dir: str) -> DataFrame:
     """Reservations with a reissued ticket, the original ticket and the time between."""
     return reports.reissued_tickets(read_table(spark, base_dir, "tickets"))
+
+
+def flight_ticketing_progress(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per departure and hour before it, the tickets issued so far, to spot flights that ticket late."""
+    t = _t(spark, base_dir)
+    return reports.flight_ticketing_progress(t.flights, t.reservations, t.tickets)
+
+
+def flight_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per departure, how full it is and by how many reservations it is overbooked."""
+    t = _t(spark, base_dir)
+    seats = conform(spark.read.parquet(table_path(base_dir, "flight_seats")), FLIGHT_SEATS, "flight_seats")
+    return reports.flight_load(t.flights, seats, t.reservations, t.tickets)

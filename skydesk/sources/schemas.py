@@ -63,6 +63,9 @@ TICKET_REQUESTS = T.StructType(
 )
 
 # Table name -> declared schema, in load order (dimensions first).
+#: Seats that can be sold, for reports; no ticket depends on it.
+FLIGHT_SEATS = T.StructType([T.StructField("flight_id", T.LongType()), T.StructField("seats", T.LongType())])
+
 TABLE_SCHEMAS: dict[str, T.StructType] = {
     "staff": STAFF,
     "flights": FLIGHTS,

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 from collections import Counter
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -17,7 +18,9 @@ TABLES = ["staff", "flights", "passengers", "reservations", "tickets", "ticket_r
 def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in TABLES:
+    for name in [*TABLES, "flight_seats"]:
+        if not Path(f"{base_dir}/{name}.parquet").exists():
+            continue
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{base_dir}/{name}.parquet')")
     return con
 

@@ -80,7 +80,7 @@ def test_ingest_writes_typed_copies(spark, scratch):
     assert report["ticket_requests"] == (16, 15)
     assert report["staff"] == (7, 7)
     copy = spark.read.parquet(f"{scratch}/out/reservations.parquet")
-    assert copy.schema == TABLE_SCHEMAS["reservations"] or copy.count() == 14
+    assert copy.schema == TABLE_SCHEMAS["reservations"] and copy.count() == 14
 
 
 def test_ingest_fails_on_missing_column(spark, scratch):

@@ -128,20 +128,3 @@ def test_one_ticket_per_reservation_on_real_tables(spark, data_dir):
     assert joined.where(F.col("reserved_at") > F.col("issued_at")).count() == 0
     # one row per distinct request
     assert resolved.count() == ops.dedup_requests(t.ticket_requests).count()
-
-
-def test_salting_hot_reservations_changes_no_outcome(spark, data_dir):
-    from skydesk.functions.skew import hot_key_salts
-    from skydesk.sources.tables import load_tables
-
-    t = load_tables(spark, f"{data_dir}/sf0.01")
-    requests = ops.dedup_requests(t.ticket_requests).select(*ops.REQUEST_KEY)
-    # Treat any reservation with 3 or more feed rows as hot, to force salting.
-    salts = hot_key_salts(t.ticket_requests, "reservation_id", share=0.0001, min_rows=3)
-    assert salts.where(F.col("_n_salts") > 1).count() > 0
-    salted = ops.settle_eligible(
-        ops.classify_requests(requests, t.staff, t.reservations, t.tickets, salts), salts=salts
-    )
-    plain = ops.settle_eligible(ops.classify_requests(requests, t.staff, t.reservations, t.tickets))
-    assert salted.columns == plain.columns
-    assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0

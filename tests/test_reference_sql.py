@@ -28,26 +28,21 @@ def test_job_matches_reference_sql(spark, data_dir, folder, name):
     assert problem is None, problem
 
 
-SALTED = [
-    "ticket_details",
-    "tickets_after_departure",
-    "stuck_reservations",
-    "orphan_reservation_passengers",
-    "integrity_audit",
-    "issue_tickets",
-]
-
-
-@pytest.mark.parametrize("name", SALTED)
-def test_large_table_plan_matches_reference_sql(spark, data_dir, monkeypatch, name):
-    """With no side small enough to broadcast and every key of 2+ rows hot,
-    the shuffle-and-salt plans give the same answers."""
-    import skydesk.functions.sizing as sizing
-    import skydesk.functions.skew as skew
-
-    monkeypatch.setattr(sizing, "DEFAULT_MAX_BROADCAST_ROWS", 0)
-    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 2)
-    monkeypatch.setattr(skew, "HOT_SHARE", 0.001)
+def scans(df):
+    """Parquet scans in the plan of ``df``."""
+    return df._jdf.queryExecution().optimizedPlan().toString().count("Relation [")
+
+
+@pytest.mark.parametrize("name", ["new_ticket_details", "ticket_details", "integrity_audit", "issue_tickets"])
+def test_without_broadcasts(spark, data_dir, name):
+    """Where no side is small enough to broadcast, plans stay as small and answers the same."""
     base = f"{data_dir}/odd"
-    problem = diff(JOBS[name](spark, base), duck(base), reference_sql(name))
+    before = scans(JOBS[name](spark, base))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        job = JOBS[name](spark, base)
+        assert scans(job) == before <= 20
+        problem = diff(job, duck(base), reference_sql(name))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert problem is None, problem

@@ -2,20 +2,24 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from skydesk.functions.time import utc_date
 from skydesk.operators import sketches
 from skydesk.sources.tables import load_tables
 
 
-def test_distinct_counts_within_five_percent(spark, data_dir):
-    t = load_tables(spark, f"{data_dir}/sf0.01")
-    approx = sketches.approx_distinct_passengers_by_flight(t.reservations)
-    exact = (
-        t.reservations.where(F.col("passenger_id").isNotNull())
-        .groupBy("flight_id").agg(F.count_distinct("passenger_id").alias("exact"))
-    )
-    joined = approx.join(exact, "flight_id", "full")
-    assert joined.where(F.col("exact").isNull() | F.col("approx_passengers").isNull()).count() == 0
-    assert joined.where(F.abs(F.col("approx_passengers") - F.col("exact")) > 0.05 * F.col("exact")).count() == 0
+def test_distinct_counts_are_exact(spark, data_dir):
+    t = load_tables(spark, f"{data_dir}/sf0.1")
+    for found, rows, key, value in (
+        (sketches.approx_distinct_passengers_by_flight(t.reservations), t.reservations, F.col("flight_id"), "passenger_id"),
+        (
+            sketches.approx_distinct_requested_reservations_by_day(t.ticket_requests),
+            t.ticket_requests.where(F.col("requested_at").isNotNull()),
+            utc_date("requested_at"),
+            "reservation_id",
+        ),
+    ):
+        exact = rows.where(F.col(value).isNotNull()).groupBy(key).agg(F.count_distinct(value))
+        assert sorted(found.collect()) == sorted(exact.collect())
 
 
 def test_heavy_staff_shares(spark, data_dir):
