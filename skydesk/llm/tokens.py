@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Distinct words whose ids a task keeps; beyond it starts afresh.
-KNOWN_WORDS = 2_000_000
+KNOWN_WORDS = 1_500_000
 
 
 class Encoder:
