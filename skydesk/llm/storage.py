@@ -26,7 +26,7 @@ def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 3 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 3 << 19) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each piece holds at most ``max_bytes`` of ``column``, or one row."""
     for batch in batches:
         sizes = np.diff(value_bytes(batch.column(column))[1])

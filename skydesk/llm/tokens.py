@@ -9,8 +9,22 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Distinct words whose ids a task keeps; beyond it starts afresh.
-KNOWN_WORDS = 1_500_000
+from skydesk.llm.storage import value_bytes
+from skydesk.llm.words import mixed, powers
+
+#: Distinct words whose ids a task keeps, about 30 bytes each; beyond it starts afresh.
+KNOWN_WORDS = 3_000_000
+#: A random odd number for each byte.
+_BYTE = np.random.default_rng(99).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+
+
+def _hashes(words: pa.Array) -> np.ndarray:
+    """64-bit hashes of strings; two of some million strings agree with a chance below one in a million."""
+    data, bounds = value_bytes(words)
+    power, inverse = powers(1 << max(16, len(data).bit_length()))
+    total = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE[data] * power[: len(data)], out=total[1:])
+    return mixed((total[bounds[1:]] - total[bounds[:-1]]) * inverse[bounds[:-1]])
 
 
 class Encoder:
@@ -33,24 +47,36 @@ class Encoder:
         return [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _forget(self) -> None:
-        self.place: dict[str, int] = {}
-        self.bounds = np.zeros(1, np.int64)
-        self.ids = np.zeros(0, self.width)
+        # Sorted hashes, and for each where ``bounds`` has its word.
+        self.keys, self.place = np.zeros(0, np.uint64), np.zeros(0, np.int32)
+        self.bounds, self.ids = np.zeros(1, np.int64), np.zeros(0, self.width)
 
-    def _places(self, words: list[str]) -> np.ndarray:
-        """Where ``self.bounds`` has each of these distinct words, after encoding the new ones."""
-        if len(self.place) > KNOWN_WORDS:
+    def _places(self, words: pa.Array, used: np.ndarray) -> np.ndarray:
+        """Where ``bounds`` has each word, after encoding the new ones.
+
+        ``used`` is twice the word's place in ``words``, and one more if a
+        space stands before it.
+        """
+        keys = mixed(_hashes(words)[used >> 1] + (used & 1).astype(np.uint64))
+        if len(self.keys) > KNOWN_WORDS:
             self._forget()
-        if new := [word for word in words if word not in self.place]:
+        at = np.searchsorted(self.keys, keys)
+        new = np.flatnonzero(np.append(self.keys, np.uint64(0))[at] != keys)
+        if len(new):
+            texts = words.take(pa.array(used[new] >> 1)).to_pylist()
+            texts = [" " * space + text for text, space in zip(texts, (used[new] & 1).tolist())]
             # One word a line: few calls for many words, and only line ends have their id.
-            found = self._direct(["\n".join([*new[i : i + 500], ""]) for i in range(0, len(new), 500)])
+            found = self._direct(["\n".join([*texts[i : i + 500], ""]) for i in range(0, len(texts), 500)])
             ids = np.concatenate([np.array(x, self.width) for x in found])
             stop = ids == self.line_end
-            ends = np.cumsum(~stop)[stop]
-            self.place.update(zip(new, range(len(self.place), len(self.place) + len(new))))
-            self.bounds = np.concatenate([self.bounds, self.bounds[-1] + ends])
+            place = np.arange(len(new), dtype=np.int32) + np.int32(len(self.bounds) - 1)
+            self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum(~stop)[stop]])
             self.ids = np.concatenate([self.ids, ids[~stop]])
-        return np.fromiter(map(self.place.__getitem__, words), np.int64, len(words))
+            order = np.argsort(keys[new])
+            self.place = np.insert(self.place, at[new][order], place[order])
+            self.keys = np.insert(self.keys, at[new][order], keys[new][order])
+            at = np.searchsorted(self.keys, keys)
+        return self.place[at]
 
     def encode(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts end to end, ``end`` after each, and each text's bounds in them.
@@ -72,13 +98,12 @@ class Encoder:
         text_bounds = word_bounds[line_bounds]
 
         odd = pc.or_(pc.equal(known, ""), pc.not_equal(known, pc.utf8_trim_whitespace(known))).to_numpy(zero_copy_only=False)
-        known = known.to_pylist()
         whole = np.add.reduceat(odd[code], text_bounds[:-1]) > 0
         spaced = np.ones(len(code), np.int64)
         spaced[word_bounds[:-1]] = 0
         code = (2 * code.astype(np.int64) + spaced)[np.repeat(~whole, np.diff(text_bounds))]
         used, code = np.unique(code, return_inverse=True)
-        at = self._places([" " * (i & 1) + known[i >> 1] for i in used.tolist()])[code]
+        at = self._places(known, used)[code]
 
         plain = np.flatnonzero(~whole)
         lines_of = np.diff(line_bounds)

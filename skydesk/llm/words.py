@@ -24,7 +24,8 @@ _INVERSE = pow(_BASE, -1, 2**64)
 
 
 @lru_cache(maxsize=2)
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``n`` powers of the hash base, and of its inverse."""
     out = []
     for base in (_BASE, _INVERSE):
         factors = np.full(n, base, np.uint64)
@@ -53,7 +54,7 @@ def words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarr
     begin[1:] &= ~inside[:-1] | first[1:n]
     end[:-1] &= ~inside[1:] | first[1:n]
     begin, end = np.flatnonzero(begin), np.flatnonzero(end) + 1
-    power, inverse = _powers(1 << max(16, n.bit_length()))
+    power, inverse = powers(1 << max(16, n.bit_length()))
     total = np.zeros(n + 1, np.uint64)
     np.cumsum(_BYTE[data] * power[:n], out=total[1:])
     return mixed((total[end] - total[begin]) * inverse[begin]), begin, end, np.searchsorted(begin, bounds), data
