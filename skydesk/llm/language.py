@@ -33,12 +33,13 @@ def ranked_grams(text: str, depth: int) -> tuple[np.ndarray, np.ndarray]:
     Equally frequent runs are in order of their letters.
     """
     codes = np.frombuffer(text.lower().encode("utf-32-le", "replace"), np.uint32).astype(np.int64)
-    codes = np.where(_letters()[codes], codes, 0)
-    codes = np.concatenate([[0], codes, [0]])
-    codes = codes[np.concatenate([[True], (codes[1:] != 0) | (codes[:-1] != 0)])]
+    # 1 stands for what is between words; with 0, " a" would have the number of "a".
+    codes = np.where(_letters()[codes], codes, 1)
+    codes = np.concatenate([[1], codes, [1]])
+    codes = codes[np.concatenate([[True], (codes[1:] != 1) | (codes[:-1] != 1)])]
     two = codes[:-1] << 21 | codes[1:]
-    grams, counts = np.unique(np.concatenate([codes[codes > 0], two, two[:-1] << 21 | codes[2:]]), return_counts=True)
-    if not codes.any():
+    grams, counts = np.unique(np.concatenate([codes[codes > 1], two, two[:-1] << 21 | codes[2:]]), return_counts=True)
+    if not (codes > 1).any():
         return grams[:0], counts[:0]
     top = np.argsort(-counts, kind="stable")[:depth]
     return grams[top], counts[top]
