@@ -4,11 +4,17 @@ Stupid backoff over pairs of words: a word scores the count of the pair it
 makes with the word before it, over the count of that word. If the corpus does
 not have the pair often enough, or no word comes before, it scores its own
 share of all words, times ``BACKOFF`` in the first case.
+
+A document's score is a sum over its n-grams: each word adds what it would
+without a known pair, and each known pair adds what it makes better. So one
+table holds a gain for every n-gram, and the documents' n-grams are joined to it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from math import log
 
 import numpy as np
 import pyarrow as pa
@@ -16,25 +22,114 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skydesk.llm.storage import saved, slices
-from skydesk.llm.words import words
+from skydesk.llm.words import mixed, words
 
 BACKOFF = 0.4
+#: N-grams that make up at least one in so many are common: at most this many words and as many pairs.
+COMMON = 100_000
+#: The tables are partitioned by hash in so many parts; one part at a time is counted or joined, so that its
+#: shuffles are gone before the next begins.
+PARTS = 2
+
+
+def union(parts: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.union, parts)
+
+
+def _pair_ids(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """One 64-bit number for each pair of word hashes; :func:`_gains` has the same in SQL."""
+    return word ^ (before << np.uint64(1) | before >> np.uint64(63))
 
 
-def exploded(documents: DataFrame) -> DataFrame:
-    """A row for each word of each text: doc_id, before (hash of the word before it, null for the first) and word."""
+def _in_part(grams: np.ndarray, part: int) -> np.ndarray:
+    return (grams >> np.uint64(20)) % np.uint64(PARTS) == part
+
+
+def counted(documents: DataFrame, part: int) -> DataFrame:
+    """How often each word (``before`` is null) and each pair of words of a part occurs: before, word, count."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            word, _, _, bounds, _ = words(batch.column("text"))
+            inside = np.ones(len(word) + 1, bool)
+            inside[bounds] = False
+            at = np.flatnonzero(inside[:-1])
+            grams = _pair_ids(word[at - 1], word[at])
+            here = _in_part(grams, part)
+            at = at[here]
+            _, first, pairs = np.unique(grams[here], return_index=True, return_counts=True)
+            single, times = np.unique(word[_in_part(word, part)], return_counts=True)
+            alone = np.arange(len(single) + len(first)) < len(single)
+            before = np.concatenate([single, word[at[first] - 1]]).view(np.int64)
+            after = np.concatenate([single, word[at[first]]]).view(np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(before, mask=alone), pa.array(after), pa.array(np.concatenate([times, pairs]))], ["before", "word", "n"]
+            )
+
+    rows = documents.select(F.col("text").cast("string")).mapInArrow(count, "before long, word long, n long")
+    return rows.groupBy("before", "word").agg(F.sum("n").alias("count"))
+
+
+def _gains(counts: DataFrame, total: int) -> DataFrame:
+    """(gram, gain, count) for each word and known pair in ``counts``."""
+    single = counts.where("before is null").select("word", F.col("count").alias("n"))
+    pairs = counts.where("before is not null").join(single, "word").withColumnRenamed("n", "n_word")
+    pairs = pairs.join(single.select(F.col("word").alias("before"), F.col("n").alias("n_before")), "before")
+    turned = F.shiftleft("before", 1).bitwiseOR(F.shiftrightunsigned("before", 63))
+    gain = F.log("count") - F.log("n_before") - F.log("n_word") + F.lit(log(total / BACKOFF))
+    pairs = pairs.select(F.col("word").bitwiseXOR(turned).alias("gram"), gain.alias("gain"), "count")
+    return pairs.union(single.select("word", F.log("n"), "n"))
+
+
+def exploded(documents: DataFrame, common: np.ndarray, gains: np.ndarray, total: int, part: int) -> DataFrame:
+    """The n-grams of each text that are in a part: doc_id, gram, times, base.
+
+    ``common`` (ascending) are n-grams whose gains are known here. With the
+    first part, they are summed in one further row of each text: times is its
+    number of words, base (null elsewhere) its score as far as it is known, and
+    gram any number.
+    """
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", 1 << 19):
+        for batch in slices(batches, "text"):
             word, _, _, bounds, _ = words(batch.column("text"))
-            first = np.zeros(len(word) + 1, bool)
-            first[bounds] = True
-            before = pa.array(np.roll(word, 1).view(np.int64), mask=first[:-1])
-            ids = batch.column("doc_id").take(pa.array(np.repeat(np.arange(batch.num_rows), np.diff(bounds))))
-            yield pa.RecordBatch.from_arrays([ids, before, pa.array(word.view(np.int64))], ["doc_id", "before", "word"])
+            size = np.diff(bounds)
+            text = np.repeat(np.arange(len(size)), size)
+            inside = np.ones(len(word) + 1, bool)
+            inside[bounds] = False
+            at = np.flatnonzero(inside[:-1])
+            grams, text = np.concatenate([word, _pair_ids(word[at - 1], word[at])]), np.concatenate([text, text[at]])
+            base = np.maximum(size - 1, 0) * log(BACKOFF) - size * log(total)
+            if part:
+                here = _in_part(grams, part)
+                grams, text = grams[here], text[here]
+            if len(common):
+                place = np.minimum(np.searchsorted(common, grams), len(common) - 1)
+                known = common[place] == grams
+                base += np.bincount(text[known], gains[place[known]], len(size))
+                grams, text = grams[~known], text[~known]
+            if part:
+                size, base = size[:0], base[:0]
+            else:
+                here = _in_part(grams, part)
+                grams, text = grams[here], text[here]
+            _, first, times = np.unique(grams ^ text.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15), return_index=True, return_counts=True)
+            # In the order of the texts, equal ids lie together and compress well.
+            order = np.argsort(first)
+            first, times = first[order], times[order]
+            rest = np.arange(len(size) + len(first)) >= len(size)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column("doc_id").take(pa.array(np.concatenate([np.arange(len(size)), text[first]]))),
+                    pa.array(np.concatenate([mixed(np.arange(len(size))), grams[first]]).view(np.int64)),
+                    pa.array(np.concatenate([size, times])),
+                    pa.array(np.concatenate([base, np.zeros(len(first))]), mask=rest),
+                ],
+                ["doc_id", "gram", "times", "base"],
+            )
 
     rows = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return rows.mapInArrow(explode, "doc_id long, before long, word long")
+    return rows.mapInArrow(explode, "doc_id long, gram long, times long, base double")
 
 
 def scores(documents: DataFrame, least: int = 2) -> DataFrame:
@@ -46,23 +141,23 @@ def scores(documents: DataFrame, least: int = 2) -> DataFrame:
     Words are those of :mod:`skydesk.llm.words`; a null text has none. Rows
     that repeat a doc_id, or have none, are summed up together.
     """
-    # Pairs are counted and looked up in one shuffle by pair; a pair has few rows for each text.
-    rows = exploded(documents).groupBy("doc_id", "before", "word").agg(F.count("*").alias("times"))
-    rows = rows.repartition("before", "word")
-    pairs = rows.where("before is not null").groupBy("before", "word").agg(F.sum("times").alias("count")).where(F.col("count") >= least)
-    met = rows.join(pairs, ["before", "word"], "left")
-    # What remains is a count of one word: of the one before where the pair is known, else of the word itself.
-    found = F.col("count").isNotNull()
-    known = F.when(found, F.log("count")).when(F.col("before").isNotNull(), F.lit(float(np.log(BACKOFF)))).otherwise(0.0)
-    terms = met.select("doc_id", "times", "word", known.alias("known"), F.when(found, F.col("before")).otherwise(F.col("word")).alias("one"), found.alias("found"))
-    terms = saved(terms, "scored_pairs")
-
-    single = saved(terms.groupBy("word").agg(F.sum("times").alias("count")), "word_counts")
-    total = single.agg(F.sum("count")).first()[0] or 1
-    terms = terms.groupBy("doc_id", "one", "found").agg(F.sum("times").alias("times"), F.sum(F.col("times") * F.col("known")).alias("known"))
-    terms = terms.join(single.withColumnRenamed("word", "one"), "one")
-    share = F.when(F.col("found"), -F.log("count")).otherwise(F.log("count") - F.lit(float(np.log(total))))
-    summed = terms.groupBy("doc_id").agg(F.sum("times").alias("n"), F.sum(F.col("known") + F.col("times") * share).alias("score"))
-    ids = documents.select(F.col("doc_id").cast("long")).distinct().alias("d")
-    summed = ids.join(summed.alias("s"), F.expr("d.doc_id <=> s.doc_id"), "left")
-    return summed.select("d.doc_id", F.coalesce("n", F.lit(0)).alias("n_words"), F.coalesce("score", F.lit(0.0)).alias("log_score"))
+    known = (F.col("count") >= least) | F.col("before").isNull()
+    counts = union([saved(counted(documents, part).where(known), "ngram_counts") for part in range(PARTS)])
+    total = counts.where("before is null").agg(F.sum("count")).first()[0] or 1
+    gains = saved(_gains(counts, total), "ngram_gains")
+    # Common n-grams are few whatever the corpus, and they are the ones that would crowd a join.
+    often = F.col("count") >= total / COMMON
+    common = gains.where(often).select("gram", "gain").toPandas()
+    grams = common["gram"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(grams)
+    grams, known_gains = grams[order], common["gain"].to_numpy(float)[order]
+
+    # The n-grams of the gains table are distinct, so its partitions are even and small enough to hash.
+    others = gains.where(~often).select("gram", "gain").hint("shuffle_hash")
+    summed = []
+    for part in range(PARTS):
+        met = exploded(documents, grams, known_gains, total, part).join(others, "gram", "left")
+        n_words = F.sum(F.when(F.col("base").isNotNull(), F.col("times")))
+        score = F.sum(F.coalesce("base", F.col("times") * F.col("gain"), F.lit(0.0)))
+        summed.append(saved(met.groupBy("doc_id").agg(n_words.alias("n_words"), score.alias("log_score")), "part_scores"))
+    return union(summed).groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), F.sum("log_score").alias("log_score"))

@@ -10,16 +10,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skydesk.sources.sinks import new_work_dir
 
+#: Spark's setting to delete a query's shuffle files when the query has ended.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def saved(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once under ``spark.checkpoint.dir`` and read back.
 
     Cuts the lineage: a lost executor makes Spark read the files again
-    instead of repeating the work before them.
+    instead of repeating the work before them. So the shuffles behind the
+    table are of no more use, and their files go as soon as it is written.
     """
-    path = new_work_dir(df.sparkSession, f"llm/{name}")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = new_work_dir(spark, f"llm/{name}")
+    before = spark.conf.get(FREE_SHUFFLES)
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:

@@ -6,6 +6,7 @@ from math import log
 
 import pytest
 
+from skydesk.llm import ngram_scores
 from skydesk.llm.ngram_scores import scores
 from skydesk.llm.storage import table
 
@@ -30,7 +31,9 @@ def brute(rows):
     return out
 
 
-def test_matches_brute_force(spark, data_dir):
+@pytest.mark.parametrize("common", [ngram_scores.COMMON, 20])
+def test_matches_brute_force(spark, data_dir, monkeypatch, common):
+    monkeypatch.setattr(ngram_scores, "COMMON", common)
     documents = table(spark, f"{data_dir}/odd", "documents").select("doc_id", "text")
     extra = [(None, "a b"), (None, "a b a"), (-5, None), (-6, " "), (-7, "b"), (-7, "B c")]
     documents = documents.union(spark.createDataFrame(extra, "doc_id long, text string"))
