@@ -30,7 +30,7 @@ from skydesk.sources.sinks import (
     read_ticket_batches,
     write_batch,
 )
-from skydesk.sources.tables import Tables, conform, load_tables, table_path
+from skydesk.sources.tables import Tables, check_every_file, conform, load_tables, table_path
 
 RESOLVED_SCHEMA = T.StructType(
     [
@@ -125,10 +125,13 @@ def tickets_table_merge(spark: SparkSession, base_dir: str) -> DataFrame:
 def table_ingest_job(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
     """Read the six tables under their declared schemas and write typed copies.
 
-    A missing column or an unreadable type raises before anything is written.
+    A missing column or an unreadable type in any part file raises before
+    anything is written.
     Returns, per table, the input row count and the count without exact repeats
     (null equal to null), both computed from the written copy.
     """
+    for name, schema in TABLE_SCHEMAS.items():
+        check_every_file(spark, table_path(base_dir, name), schema, name)
     frames = {
         name: conform(spark.read.parquet(table_path(base_dir, name)), schema, name)
         for name, schema in TABLE_SCHEMAS.items()

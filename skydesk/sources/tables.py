@@ -58,6 +58,27 @@ def conform(df: DataFrame, schema: T.StructType, name: str = "table") -> DataFra
     )
 
 
+def check_every_file(spark: SparkSession, path: str, schema: T.StructType, name: str = "table") -> None:
+    """Raise SchemaMismatch unless each part file under ``path`` has ``schema``'s columns, all in the same types.
+
+    Spark compares the types when it merges the files' schemas. A column that a
+    file lacks reads as null, so one scan finds the files in which a column has
+    no value at all, and only these files' own schemas are looked up. Files
+    without rows add nothing and are not looked at.
+    """
+    try:
+        merged = spark.read.option("mergeSchema", "true").parquet(path)
+    except Exception as error:
+        if "CANNOT_MERGE_SCHEMAS" not in str(error):
+            raise
+        raise SchemaMismatch(f"{name}: part files differ in the type of a column") from error
+    conform(merged, schema, name)
+    columns = schema.fieldNames()
+    filled = merged.groupBy(F.col("_metadata.file_path").alias("file")).agg(*[F.count(c).alias(c) for c in columns])
+    for row in filled.where(F.least(*columns) == 0).select("file").toLocalIterator():
+        conform(spark.read.parquet(row.file), schema, f"{name}, {row.file}")
+
+
 # Paths whose files were already checked against their declared schema in a
 # session, keyed with the path's modification time, with the file schema found:
 # footers are read once per path until the files change.
@@ -76,7 +97,8 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
     The first read of a path in a session infers the file schema from the
     parquet footers and checks it; later reads reuse the checked file schema
-    and skip the footer pass.
+    and skip the footer pass. One file's schema stands for all part files of a
+    table; :func:`check_every_file` checks each of them, once, when data comes in.
     """
     schema = TABLE_SCHEMAS[name]
     path = table_path(base_dir, name)

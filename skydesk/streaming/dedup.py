@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -30,7 +30,13 @@ from skydesk.sources.schemas import TICKET_REQUESTS
 from skydesk.sources.sinks import write_batch
 
 FEED_COLUMNS = TICKET_REQUESTS.fieldNames()
-_ORDER = ["received_at", "requested_at", "reservation_id", "staff_id"]
+_VALUES = ["received_at", "requested_at", "reservation_id", "staff_id"]
+_TIMES = {"received_at", "requested_at"}
+# The function sees each value as a whole number that is never null and a flag
+# that tells nulls: pandas would turn a column of ids with nulls into floats,
+# which round ids above 2^53. In this order, nulls also sort last.
+_ORDER = [name for value in _VALUES for name in (f"{value}_null", value)]
+_FLAT_SCHEMA = "request_id long, " + ", ".join(f"{v}_null boolean, {v} long" for v in _VALUES)
 _STATE_SCHEMA = "seen boolean"
 
 
@@ -39,10 +45,8 @@ def _best_row(frames: Iterator[pd.DataFrame]) -> pd.DataFrame | None:
     for pdf in frames:
         if pdf.empty:
             continue
-        head = pdf.sort_values(_ORDER, na_position="last", kind="mergesort").head(1)
-        best = head if best is None else pd.concat([best, head]).sort_values(
-            _ORDER, na_position="last", kind="mergesort"
-        ).head(1)
+        head = pdf.sort_values(_ORDER, kind="mergesort").head(1)
+        best = head if best is None else pd.concat([best, head]).sort_values(_ORDER, kind="mergesort").head(1)
     return best
 
 
@@ -57,23 +61,33 @@ def keep_first_arrival(
     best = _best_row(frames)
     if best is not None:
         state.update((True,))
-        yield best[FEED_COLUMNS]
+        yield best[["request_id", *_ORDER]]
 
 
 def first_arrivals(feed: DataFrame) -> DataFrame:
     """Streaming rows of ``feed``, one per non-null request id: its first arrival."""
-    schema_ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in TICKET_REQUESTS.fields)
-    return (
+
+    def flat(name: str) -> list[Column]:
+        number = F.unix_micros(name) if name in _TIMES else F.col(name)
+        return [F.col(name).isNull().alias(f"{name}_null"), F.coalesce(number, F.lit(0)).alias(name)]
+
+    def restored(name: str) -> Column:
+        value = F.timestamp_micros(name) if name in _TIMES else F.col(name)
+        return F.when(~F.col(f"{name}_null"), value).alias(name)
+
+    first = (
         feed.where(F.col("request_id").isNotNull())
+        .select("request_id", *[column for value in _VALUES for column in flat(value)])
         .groupBy("request_id")
         .applyInPandasWithState(
             keep_first_arrival,
-            outputStructType=schema_ddl,
+            outputStructType=_FLAT_SCHEMA,
             stateStructType=_STATE_SCHEMA,
             outputMode="append",
             timeoutConf=GroupStateTimeout.NoTimeout,
         )
     )
+    return first.select("request_id", *[restored(value) for value in _VALUES]).select(*FEED_COLUMNS)
 
 
 def start_request_dedup(feed: DataFrame, out_dir: str, checkpoint: str) -> StreamingQuery:

@@ -91,6 +91,15 @@ def test_ingest_fails_on_missing_column(spark, scratch):
         runs.table_ingest_job(spark, f"{scratch}/in", f"{scratch}/out")
 
 
+@pytest.mark.parametrize("part", ["staff_id bigint", "staff_id bigint, staff_name int"])
+def test_ingest_fails_if_one_part_file_differs(spark, scratch, part):
+    fixture.write(spark, f"{scratch}/in")
+    bad = spark.createDataFrame([(1, 2)[: part.count(",") + 1]], part)
+    bad.write.mode("append").parquet(f"{scratch}/in/staff.parquet")
+    with pytest.raises(SchemaMismatch):
+        runs.table_ingest_job(spark, f"{scratch}/in", f"{scratch}/out")
+
+
 def test_request_rules(spark):
     t = fixture.tables(spark)
     got = integrity.check_rules(t.ticket_requests, integrity.request_rules())
