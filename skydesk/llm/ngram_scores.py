@@ -1,13 +1,13 @@
 """Language-model scores of documents from n-gram counts over the whole corpus.
 
 Stupid backoff over pairs of words: a word scores the count of the pair it
-makes with the word before it, over the count of that word. If the corpus does
-not have the pair often enough, or no word comes before, it scores its own
-share of all words, times ``BACKOFF`` in the first case.
+makes with the word before it, over the count of that word. A text's first
+word scores its own share of all words. The documents scored are those
+counted, so the corpus has each of their pairs and no other word backs off.
 
-A document's score is a sum over its n-grams: each word adds what it would
-without a known pair, and each known pair adds what it makes better. So one
-table holds a gain for every n-gram, and the documents' n-grams are joined to it.
+A document's score is a sum over its n-grams: each pair adds the logarithm of
+its count, and each word but the last takes off that of its own. So one table
+holds the count of every n-gram, and the documents' n-grams are joined to it.
 """
 
 from __future__ import annotations
@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from skydesk.llm.storage import saved, slices
 from skydesk.llm.words import mixed, words
 
-BACKOFF = 0.4
 #: N-grams that make up at least one in so many are common: at most this many words and as many pairs.
 COMMON = 100_000
 #: The tables are partitioned by hash in so many parts; one part at a time is counted or joined, so that its
@@ -37,7 +36,7 @@ def union(parts: list[DataFrame]) -> DataFrame:
 
 
 def _pair_ids(before: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """One 64-bit number for each pair of word hashes; :func:`_gains` has the same in SQL."""
+    """One 64-bit number for each pair of word hashes."""
     return word ^ (before << np.uint64(1) | before >> np.uint64(63))
 
 
@@ -46,7 +45,10 @@ def _in_part(grams: np.ndarray, part: int) -> np.ndarray:
 
 
 def counted(documents: DataFrame, part: int) -> DataFrame:
-    """How often each word (``before`` is null) and each pair of words of a part occurs: before, word, count."""
+    """How often each word and each pair of words of a part occurs: gram, count.
+
+    With the first part, the row without gram has the number of all words.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -54,40 +56,24 @@ def counted(documents: DataFrame, part: int) -> DataFrame:
             inside = np.ones(len(word) + 1, bool)
             inside[bounds] = False
             at = np.flatnonzero(inside[:-1])
-            grams = _pair_ids(word[at - 1], word[at])
-            here = _in_part(grams, part)
-            at = at[here]
-            _, first, pairs = np.unique(grams[here], return_index=True, return_counts=True)
-            single, times = np.unique(word[_in_part(word, part)], return_counts=True)
-            alone = np.arange(len(single) + len(first)) < len(single)
-            before = np.concatenate([single, word[at[first] - 1]]).view(np.int64)
-            after = np.concatenate([single, word[at[first]]]).view(np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(before, mask=alone), pa.array(after), pa.array(np.concatenate([times, pairs]))], ["before", "word", "n"]
-            )
-
-    rows = documents.select(F.col("text").cast("string")).mapInArrow(count, "before long, word long, n long")
-    return rows.groupBy("before", "word").agg(F.sum("n").alias("count"))
-
+            grams = np.concatenate([word, _pair_ids(word[at - 1], word[at])])
+            grams, times = np.unique(grams[_in_part(grams, part)], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(times)], ["gram", "n"])
+            if not part:
+                yield pa.RecordBatch.from_arrays([pa.array([None], pa.int64()), pa.array([len(word)], pa.int64())], ["gram", "n"])
 
-def _gains(counts: DataFrame, total: int) -> DataFrame:
-    """(gram, gain, count) for each word and known pair in ``counts``."""
-    single = counts.where("before is null").select("word", F.col("count").alias("n"))
-    pairs = counts.where("before is not null").join(single, "word").withColumnRenamed("n", "n_word")
-    pairs = pairs.join(single.select(F.col("word").alias("before"), F.col("n").alias("n_before")), "before")
-    turned = F.shiftleft("before", 1).bitwiseOR(F.shiftrightunsigned("before", 63))
-    gain = F.log("count") - F.log("n_before") - F.log("n_word") + F.lit(log(total / BACKOFF))
-    pairs = pairs.select(F.col("word").bitwiseXOR(turned).alias("gram"), gain.alias("gain"), "count")
-    return pairs.union(single.select("word", F.log("n"), "n"))
+    rows = documents.select(F.col("text").cast("string")).mapInArrow(count, "gram long, n long")
+    return rows.groupBy("gram").agg(F.sum("n").alias("count"))
 
 
-def exploded(documents: DataFrame, common: np.ndarray, gains: np.ndarray, total: int, part: int) -> DataFrame:
+def exploded(documents: DataFrame, common: np.ndarray, logs: np.ndarray, total: int, part: int) -> DataFrame:
     """The n-grams of each text that are in a part: doc_id, gram, times, base.
 
-    ``common`` (ascending) are n-grams whose gains are known here. With the
-    first part, they are summed in one further row of each text: times is its
-    number of words, base (null elsewhere) its score as far as it is known, and
-    gram any number.
+    times is how often the logarithm of the n-gram's count enters the text's
+    score. ``common`` (ascending) are n-grams for which ``logs`` has it. With
+    the first part, they are summed in one further row of each text: times is
+    its number of words, base (null elsewhere) its score as far as it is known,
+    and gram any number.
     """
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,21 +85,26 @@ def exploded(documents: DataFrame, common: np.ndarray, gains: np.ndarray, total:
             inside[bounds] = False
             at = np.flatnonzero(inside[:-1])
             grams, text = np.concatenate([word, _pair_ids(word[at - 1], word[at])]), np.concatenate([text, text[at]])
-            base = np.maximum(size - 1, 0) * log(BACKOFF) - size * log(total)
+            # The last word of a text comes before no other; the first one scores its own count.
+            times = np.where(np.arange(len(grams)) < len(word), -1, 1)
+            times[bounds[1:][size > 0] - 1] += 1
+            times[bounds[:-1][size > 0]] += 1
+            base = np.where(size > 0, -log(total), 0.0)
             if part:
                 here = _in_part(grams, part)
-                grams, text = grams[here], text[here]
+                grams, text, times = grams[here], text[here], times[here]
             if len(common):
                 place = np.minimum(np.searchsorted(common, grams), len(common) - 1)
                 known = common[place] == grams
-                base += np.bincount(text[known], gains[place[known]], len(size))
-                grams, text = grams[~known], text[~known]
+                base += np.bincount(text[known], times[known] * logs[place[known]], len(size))
+                grams, text, times = grams[~known], text[~known], times[~known]
             if part:
                 size, base = size[:0], base[:0]
             else:
                 here = _in_part(grams, part)
-                grams, text = grams[here], text[here]
-            _, first, times = np.unique(grams ^ text.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15), return_index=True, return_counts=True)
+                grams, text, times = grams[here], text[here], times[here]
+            _, first, same = np.unique(grams ^ text.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15), return_index=True, return_inverse=True)
+            times = np.bincount(same, times, len(first)).astype(np.int64)
             # In the order of the texts, equal ids lie together and compress well.
             order = np.argsort(first)
             first, times = first[order], times[order]
@@ -132,32 +123,30 @@ def exploded(documents: DataFrame, common: np.ndarray, gains: np.ndarray, total:
     return rows.mapInArrow(explode, "doc_id long, gram long, times long, base double")
 
 
-def scores(documents: DataFrame, least: int = 2) -> DataFrame:
+def scores(documents: DataFrame) -> DataFrame:
     """Score each document by the counts of all of them.
 
     Returns a row for each distinct doc_id: n_words, and log_score, the sum of
-    the natural logarithms of its words' scores (0 without words). Pairs count
-    from ``least`` occurrences on, so that a text does not vouch for itself.
-    Words are those of :mod:`skydesk.llm.words`; a null text has none. Rows
-    that repeat a doc_id, or have none, are summed up together.
+    the natural logarithms of its words' scores (0 without words). Words are
+    those of :mod:`skydesk.llm.words`; a null text has none. Rows that repeat a
+    doc_id, or have none, are summed up together.
     """
-    known = (F.col("count") >= least) | F.col("before").isNull()
-    counts = union([saved(counted(documents, part).where(known), "ngram_counts") for part in range(PARTS)])
-    total = counts.where("before is null").agg(F.sum("count")).first()[0] or 1
-    gains = saved(_gains(counts, total), "ngram_gains")
+    counts = union([saved(counted(documents, part), "ngram_counts") for part in range(PARTS)])
+    total = counts.where("gram is null").agg(F.sum("count")).first()[0] or 1
     # Common n-grams are few whatever the corpus, and they are the ones that would crowd a join.
     often = F.col("count") >= total / COMMON
-    common = gains.where(often).select("gram", "gain").toPandas()
+    common = counts.where(often & F.col("gram").isNotNull()).toPandas()
     grams = common["gram"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(grams)
-    grams, known_gains = grams[order], common["gain"].to_numpy(float)[order]
+    grams, logs = grams[order], np.log(common["count"].to_numpy(float)[order])
 
-    # The n-grams of the gains table are distinct, so its partitions are even and small enough to hash.
-    others = gains.where(~often).select("gram", "gain").hint("shuffle_hash")
+    # An n-gram that occurs once adds log 1 = 0, which is what a row without a match adds.
+    # The n-grams of the table are distinct, so its partitions are even and small enough to hash.
+    others = counts.where(~often & (F.col("count") > 1)).hint("shuffle_hash")
     summed = []
     for part in range(PARTS):
-        met = exploded(documents, grams, known_gains, total, part).join(others, "gram", "left")
+        met = exploded(documents, grams, logs, total, part).join(others, "gram", "left")
         n_words = F.sum(F.when(F.col("base").isNotNull(), F.col("times")))
-        score = F.sum(F.coalesce("base", F.col("times") * F.col("gain"), F.lit(0.0)))
+        score = F.sum(F.coalesce("base", F.col("times") * F.log("count"), F.lit(0.0)))
         summed.append(saved(met.groupBy("doc_id").agg(n_words.alias("n_words"), score.alias("log_score")), "part_scores"))
     return union(summed).groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), F.sum("log_score").alias("log_score"))

@@ -23,10 +23,7 @@ def brute(rows):
         score = 0.0
         for words in some:
             for before, word in zip([None, *words], words):
-                if two[before, word] >= 2:
-                    score += log(two[before, word] / one[before])
-                else:
-                    score += log(one[word] / total) + (log(0.4) if before is not None else 0)
+                score += log(one[word] / total) if before is None else log(two[before, word] / one[before])
         out[i] = (sum(map(len, some)), score)
     return out
 
@@ -46,3 +43,9 @@ def test_matches_brute_force(spark, data_dir, monkeypatch, common):
 
 def test_empty_table(spark):
     assert scores(spark.createDataFrame([], "doc_id long, text string, count int")).collect() == []
+
+
+def test_pairs_that_occur_once_count(spark):
+    found = scores(spark.createDataFrame([(1, "a b"), (2, "a c"), (3, "a c")], "doc_id long, text string")).collect()
+    expected = {1: log(3 / 6) + log(1 / 3), 2: log(3 / 6) + log(2 / 3), 3: log(3 / 6) + log(2 / 3)}
+    assert {r.doc_id: r.log_score for r in found} == pytest.approx(expected)
