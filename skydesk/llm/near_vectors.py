@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -87,6 +88,18 @@ def fit(sample: np.ndarray, lists: int, reach: float, subspaces: int = 8) -> Ind
     return Index(centres, spaces, [_centres(rest[:, s], min(256, len(sample))) for s in spaces], reach)
 
 
+def whole(dimension: int, reach: float) -> Index:
+    """An index of one list that leaves every pair to the exact comparison."""
+    return Index(np.zeros((1, dimension)), [np.arange(dimension)], [np.zeros((1, dimension))], reach)
+
+
+def _by_length(batch: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """The rows of a batch by the length of their vector."""
+    lengths = pc.list_value_length(batch.column("vector")).to_numpy(zero_copy_only=False)
+    for length in np.unique(lengths).tolist():
+        yield length, batch.take(pa.array(np.flatnonzero(lengths == length)))
+
+
 def _unit(column: pa.Array) -> np.ndarray:
     rows = one(column)
     x = rows.flatten().to_numpy().astype(np.float64).reshape(len(rows), -1)
@@ -100,49 +113,59 @@ def near_duplicates(
 
     Returns a row for each input row: vec_id, n_links (other vectors linked
     with it), component_id (smallest vec_id it can reach, itself included) and
-    kept (it is that vector). The index is fitted on ``sample`` vectors chosen
-    by a hash of their id, and holds every vector; lists of more than ``block``
-    are compared in blocks.
-
-    Vectors that are null or zero, hold a null or non-finite number, or have
-    another length than the longest usable one link with nothing. A row
-    without vec_id links with nothing. Rows that repeat a vec_id count as
+    kept (it is that vector). Vectors of each length are compared among
+    themselves and have an index of their own. It is fitted on ``sample``
+    vectors chosen by a hash of their id, and holds every vector; lists of more
+    than ``block`` are compared in blocks. Up to ``list_size`` vectors of a
+    length are all compared with each other.
+
+    Vectors that are null or zero, or hold a null or non-finite number, link
+    with nothing. A row without vec_id links with nothing. Rows that repeat a vec_id count as
     vectors of their own under that id.
     """
     rows = vectors.select(F.col("vec_id").cast("long"), F.col(column).cast("array<double>").alias("vector"))
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
     usable = rows.where(F.col("vec_id").isNotNull() & finite & (length > 0) & (length < float("inf")))
-    size = usable.agg(F.max(F.size("vector"))).first()[0] or 0
-    usable = usable.where(F.size("vector") == size)
     distinct = saved(usable.groupBy("vector").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies")), "distinct_vectors")
-    number = distinct.count()
+    numbers = {r["length"]: r["count"] for r in distinct.groupBy(F.size("vector").alias("length")).count().collect()}
     alone = [F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id")]
-    if not number:
+    if not numbers:
         return rows.select("vec_id", *alone).withColumn("kept", F.lit(True))
 
-    chosen = distinct.orderBy(F.xxhash64("first_id"), "first_id").limit(sample).select("vector").toArrow()
-    index = fit(_unit(chosen["vector"]), max(1, min(number // list_size, sample // 20)), (2 - 2 * cosine) ** 0.5)
+    # By length: the index, and the number of its first list among those of all lengths.
+    indexes: dict[int, tuple[Index, int]] = {}
+    n_lists, reach = 0, (2 - 2 * cosine) ** 0.5
+    for size, number in sorted(numbers.items()):
+        if number <= list_size:
+            index = whole(size, reach)
+        else:
+            chosen = distinct.where(F.size("vector") == size).orderBy(F.xxhash64("first_id"), "first_id").limit(sample).select("vector").toArrow()
+            index = fit(_unit(chosen["vector"]), max(1, min(number // list_size, sample // 20)), reach)
+        indexes[size] = index, n_lists
+        n_lists += len(index.lists)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                near, codes, error = index.encode(_unit(batch.column("vector")))
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(near), binaries(list(codes)), pa.array(error)], [*batch.schema.names, "list", "codes", "error"])
+            for size, same in _by_length(batch):
+                index, first = indexes[size]
+                near, codes, error = index.encode(_unit(same.column("vector")))
+                yield pa.RecordBatch.from_arrays([*same.columns, pa.array(first + near), binaries(list(codes)), pa.array(error)], [*same.schema.names, "list", "codes", "error"])
 
     coded = distinct.mapInArrow(encode, "vector array<double>, first_id long, copies long, list long, codes binary, error double")
     coded = saved(coded, "coded_vectors")
-    parts = np.ones(len(index.lists), np.int64)
+    parts = np.ones(n_lists, np.int64)
     for r in coded.groupBy("list").count().collect():
         parts[r["list"]] = -(-r["count"] // block)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each vector as a member of its list, for each part of the questions, and as a question to each block."""
         for batch in batches:
-            for piece in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
+            for size, piece in (x for i in range(0, batch.num_rows, 500) for x in _by_length(batch.slice(i, 500))):
+                index, first = indexes[size]
                 ids, own = piece.column("first_id").to_numpy(), piece.column("list").to_numpy()
                 asks, lists = np.nonzero(index.probes(_unit(piece.column("vector"))))
-                for row, at, asking in ((np.arange(len(ids)), own, False), (asks, lists, True)):
+                for row, at, asking in ((np.arange(len(ids)), own, False), (asks, first + lists, True)):
                     row, at = np.repeat(row, parts[at]), np.repeat(at, parts[at])
                     each = _places(row, at)
                     fixed = ids[row] % parts[at]
@@ -156,7 +179,8 @@ def near_duplicates(
             key = np.stack([table[k].to_numpy() for k in ("list", "block", "part")])
             cuts = [0, *(np.flatnonzero((key[:, 1:] != key[:, :-1]).any(axis=0)) + 1).tolist(), table.num_rows]
             for begin, end in zip(cuts, cuts[1:]):
-                yield from _links(table.slice(begin, end - begin), index, int(key[0, begin]), cosine)
+                index, first = indexes[len(table["vector"][begin])]
+                yield from _links(table.slice(begin, end - begin), index, int(key[0, begin]) - first, cosine)
 
     dealt = coded.mapInArrow(deal, "vector array<double>, first_id long, copies long, codes binary, error double, list long, block long, part long, asks boolean")
     dealt = dealt.repartition("list", "block", "part").sortWithinPartitions("list", "block", "part")

@@ -57,3 +57,16 @@ def test_odd_rows(spark):
         1: (2, 1, True), 2: (2, 1, False), 3: (2, 1, False), None: (0, None, True), **{i: (0, i, True) for i in (4, 5, 6, 7, 8, 9, 10)},
     }
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_each_length_is_compared_by_itself(spark):
+    """Made-up vectors of three lengths: many and few with near copies, and a single longer one."""
+    random, rows = np.random.default_rng(2), []
+    for size, n in ((16, 150), (24, 20)):
+        x = random.normal(size=(n, size))
+        rows += np.concatenate([x, x + 0.01 * random.normal(size=x.shape)]).tolist()
+    rows.append(random.normal(size=40).tolist())
+    frame = spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<double>")
+    found = {r.vec_id: (r.n_links, r.component_id) for r in near_duplicates(frame, list_size=100).collect()}
+    pairs = {first + n * copy + i: (1, first + i) for first, n in ((0, 150), (300, 20)) for copy in (0, 1) for i in range(n)}
+    assert found == {**pairs, 340: (0, 340)}
