@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skydesk.llm import language, near_text, packing, quality
 from skydesk.llm.jobs import tokenizer_file
@@ -22,9 +23,16 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    dropped = near_text.near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each group of near duplicates: that with the smallest doc_id, if any has one.
+
+    Ids may be missing or repeated, so rows are told apart by a number of their own.
+    """
+    rows = saved(docs.withColumn("row_number", F.monotonically_increasing_id()), "numbered_documents")
+    groups = near_text.near_duplicates(rows.select(F.col("row_number").alias("doc_id"), "text"))
+    groups = groups.select(F.col("doc_id").alias("row_number"), "component_id").join(rows.select("row_number", "doc_id"), "row_number")
+    best = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_number")).alias("best")
+    kept = groups.groupBy("component_id").agg(best).select("best.row_number")
+    return rows.join(kept, "row_number", "left_semi").select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

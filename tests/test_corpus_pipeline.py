@@ -1,0 +1,13 @@
+from __future__ import annotations
+
+import corpus_pipeline
+
+
+def test_near_duplicates_are_dropped_by_row(spark, scratch):
+    """Made-up texts: repeated rows, copies without an id, and an id with two texts."""
+    same, other = "one two three four five six seven", "a text that is like no other one here"
+    rows = [(None, same), (3, same), (1, same), (1, same), (1, same), (2, same), (2, other), (None, "alone without any id at all")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, scratch)
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(1, same), (2, other), rows[-1]], key=str)
