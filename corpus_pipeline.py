@@ -17,8 +17,15 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters or far from the profile of every language."""
-    found = language.identify(docs, language.learn_profiles(docs))
+    """Drop documents without letters or far from the profile of every language.
+
+    Profiles are learned from all documents. If none of these has a language,
+    every text with letters stays.
+    """
+    profiles = language.learn_profiles(table(spark, sf_dir, "documents"))
+    if not profiles.languages:
+        return docs.where(F.col("text").cast("string").rlike(r"\p{L}"))
+    found = language.identify(docs, profiles)
     return found.where((found.lang_pred != language.UNKNOWN) & (found.score >= language.LEAST_FIT)).select(*docs.columns)
 
 

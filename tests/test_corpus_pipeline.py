@@ -11,3 +11,14 @@ def test_near_duplicates_are_dropped_by_row(spark, scratch):
     kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, scratch)
     assert kept.columns == docs.columns
     assert sorted(map(tuple, kept.collect()), key=str) == sorted([(1, same), (2, other), rows[-1]], key=str)
+
+
+def test_languages_are_learned_from_all_documents(spark, scratch):
+    """Documents without a language stay if they have letters, or if others teach their language."""
+    schema, english = "doc_id long, text string, lang string", "the cat and the dog sat on the mat"
+    docs = spark.createDataFrame([(1, english, None), (2, "12 !!", None), (3, None, None)], schema)
+    taught = docs.union(spark.createDataFrame([(4, english, "en")], schema))
+    for name, documents in (("none", docs), ("some", taught)):
+        documents.write.parquet(f"{scratch}/{name}/documents.parquet")
+        kept = corpus_pipeline.keep_known_languages(spark, docs, f"{scratch}/{name}")
+        assert [r.doc_id for r in kept.collect()] == [1]
