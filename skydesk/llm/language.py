@@ -69,8 +69,8 @@ class Profiles:
 def learn_profiles(labelled: DataFrame, depth: int = 400, sample: int = 400) -> Profiles:
     """Profiles of the languages in ``labelled`` (text, lang).
 
-    ``sample`` documents of each language, chosen by a hash of their text, are
-    counted; rows without text or language teach nothing.
+    ``sample`` different texts of each language, chosen by their hash, are
+    counted once each; rows without text or language teach nothing.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,7 +83,10 @@ def learn_profiles(labelled: DataFrame, depth: int = 400, sample: int = 400) ->
         return df.withColumn("place", F.row_number().over(W.partitionBy("lang").orderBy(*order))).where(F.col("place") <= n)
 
     rows = labelled.select(F.col("text").cast("string"), F.col("lang").cast("string")).dropna()
-    grams = first(rows, sample, F.xxhash64("text")).select("text", "lang").mapInArrow(count, "lang string, gram long, n long")
+    rows = rows.withColumn("hash", F.xxhash64("text"))
+    chosen = first(rows.select("lang", "hash").distinct(), sample, "hash").select("lang", "hash")
+    texts = rows.join(F.broadcast(chosen), ["lang", "hash"]).groupBy("lang", "hash").agg(F.min("text").alias("text"))
+    grams = texts.select("text", "lang").mapInArrow(count, "lang string, gram long, n long")
     totals = grams.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     top = first(totals, depth, F.desc("n"), "gram").select("lang", "gram", "place").collect()
     languages = sorted({r.lang for r in top})

@@ -24,3 +24,9 @@ def test_held_out_accuracy_and_odd_rows(spark, data_dir):
 def test_grams_are_ranked():
     grams, counts = language.ranked_grams("Aa 1 b", 3)
     assert counts.tolist() == [2, 1, 1] and grams[0] == ord("a")
+
+
+def test_copies_count_as_one_text(spark):
+    rows = [("aaa", "x")] * 5 + [("bbb", "x")] * 5
+    profiles = language.learn_profiles(spark.createDataFrame(rows, "text string, lang string"), sample=2)
+    assert {ord("a"), ord("b")} <= set(profiles.grams.tolist())
