@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skydesk.llm import fingerprints, language, near_text, near_vectors, ngram_scores, packing, pieces, quality, records
+from skydesk.llm import alignment, fingerprints, language, near_text, near_vectors, ngram_scores, packing, pieces, quality, records, resampling, url_filter
 from skydesk.llm.storage import table
 from skydesk.sources.sinks import new_work_dir
 
@@ -80,3 +80,22 @@ def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fingerprint of each document, and how alike it is to that of its edited text and of the next document."""
     parts = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     return fingerprints.fingerprints(table(spark, base_dir, "documents"), parts)
+
+
+def aligned_tokenizers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece tokenizer line up on each document."""
+    return alignment.align_tokenizers(table(spark, base_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def resampled_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A twentieth of the documents, drawn by how much their words are those of the benchmark."""
+    return resampling.resample(table(spark, base_dir, "documents"), table(spark, base_dir, "benchmark"))
+
+
+#: Hosts, with the beginning of a path, that are blocked or allowed whatever the URL looks like.
+URL_RULES = {"net/": url_filter.BLOCK, "example.net/en/": url_filter.ALLOW, "example.com/de/": url_filter.BLOCK, "org/fr/": url_filter.ALLOW}
+
+
+def filtered_urls(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which pages to keep, by their URLs."""
+    return url_filter.filter_urls(table(spark, base_dir, "pages"), URL_RULES)
