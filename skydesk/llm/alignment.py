@@ -15,7 +15,6 @@ from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -60,11 +59,10 @@ class Pair:
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Ids by both tokenizers of each text with a space before it; none where they do not spell it."""
-        spaced = pc.binary_join_element_wise("", texts, " ")
-        ids, bounds = self.a.encode(spaced, 0)
-        found = self.b.encode(texts.to_pylist(), num_threads=1)
-        for text, begin, end, b in zip(spaced.to_pylist(), bounds[:-1].tolist(), bounds[1:].tolist(), found):
-            a, text = ids[begin : end - 1], text.encode()
+        ids, bounds = self.a.encode(texts, 0, before=" ")
+        texts = texts.to_pylist()
+        for text, begin, end, b in zip(texts, bounds[:-1].tolist(), bounds[1:].tolist(), self.b.encode(texts, num_threads=1)):
+            a, text = ids[begin : end - 1], b" " + text.encode()
             same = b"".join(map(self.a_bytes.__getitem__, a.tolist())) == text == b"".join(map(self.b_bytes.__getitem__, b))
             yield (a.astype(np.int64), np.array(b, np.int64)) if same else (np.zeros(0, np.int64), np.zeros(0, np.int64))
 

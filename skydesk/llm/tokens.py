@@ -78,10 +78,10 @@ class Encoder:
             at = np.searchsorted(self.keys, keys)
         return self.place[at]
 
-    def encode(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array, end: int, before: str = "") -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts end to end, ``end`` after each, and each text's bounds in them.
 
-        Null counts as empty. A byte-level pre-tokenizer cuts before a single
+        ``before``, a space or nothing, is put before each text. Null counts as empty. A byte-level pre-tokenizer cuts before a single
         space and around a single line feed between other characters than
         white space, so the ids of the words between, in turn, are those of
         the text. Texts with other white space are encoded as a whole.
@@ -101,6 +101,7 @@ class Encoder:
         whole = np.add.reduceat(odd[code], text_bounds[:-1]) > 0
         spaced = np.ones(len(code), np.int64)
         spaced[word_bounds[:-1]] = 0
+        spaced[text_bounds[:-1]] = len(before)
         code = (2 * code.astype(np.int64) + spaced)[np.repeat(~whole, np.diff(text_bounds))]
         used, code = np.unique(code, return_inverse=True)
         at = self._places(known, used)[code]
@@ -123,7 +124,7 @@ class Encoder:
         for row, text in enumerate(plain.tolist()):
             out[text] = ids[bounds[row] : bounds[row + 1]]
         rest = np.flatnonzero(whole)
-        for text, found in zip(rest.tolist(), self._direct(texts.take(rest).to_pylist())):
+        for text, found in zip(rest.tolist(), self._direct([before + text for text in texts.take(rest).to_pylist()])):
             out[text] = np.array([*found, end], self.width)
         return np.concatenate(out), np.concatenate([[0], np.cumsum([len(x) for x in out])])
 

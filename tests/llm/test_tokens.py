@@ -41,6 +41,8 @@ def test_encoder_agrees_with_the_library(path, rows, direct, monkeypatch):
         ids, bounds = encoder.encode(pa.array([t for _, t in some]), 7)
         for (i, _), b, e in zip(some, bounds, bounds[1:]):
             assert ids[b:e].tolist() == [*direct[i], 7]
+        ids, bounds = encoder.encode(pa.array([t for _, t in some]), 7, before=" ")
+        assert ids.tolist() == [x for _, t in some for x in [*encoder._direct([" " + (t or "")])[0], 7]]
 
 
 def test_records_come_back(spark, path, rows, direct, scratch):
