@@ -9,8 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skydesk.operators import integrity, names, reports, sketches, status, timing
-from skydesk.sources.schemas import FLIGHT_SEATS
-from skydesk.sources.tables import conform, table_path, load_tables, read_table
+from skydesk.sources.tables import load_tables, read_table
 
 
 def _t(spark: SparkSession, base_dir: str):
@@ -309,5 +308,4 @@ def flight_ticketing_progress(spark: SparkSession, base_dir: str) -> DataFrame:
 def flight_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per departure, how full it is and by how many reservations it is overbooked."""
     t = _t(spark, base_dir)
-    seats = conform(spark.read.parquet(table_path(base_dir, "flight_seats")), FLIGHT_SEATS, "flight_seats")
-    return reports.flight_load(t.flights, seats, t.reservations, t.tickets)
+    return reports.flight_load(t.flights, read_table(spark, base_dir, "flight_seats"), t.reservations, t.tickets)

@@ -62,10 +62,18 @@ TICKET_REQUESTS = T.StructType(
     ]
 )
 
-# Table name -> declared schema, in load order (dimensions first).
-#: Seats that can be sold, for reports; no ticket depends on it.
 FLIGHT_SEATS = T.StructType([T.StructField("flight_id", T.LongType()), T.StructField("seats", T.LongType())])
 
+DESK_POSTINGS = T.StructType(
+    [
+        T.StructField("posting_id", T.LongType()),
+        T.StructField("staff_id", T.LongType()),
+        T.StructField("desk", T.StringType()),
+        T.StructField("starts_at", T.TimestampType()),
+    ]
+)
+
+# Table name -> declared schema, in load order (dimensions first).
 TABLE_SCHEMAS: dict[str, T.StructType] = {
     "staff": STAFF,
     "flights": FLIGHTS,
@@ -75,6 +83,9 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     "ticket_requests": TICKET_REQUESTS,
 }
 
+# Planning tables that some jobs read besides; no ticket needs them to be valid.
+PLANNING_SCHEMAS: dict[str, T.StructType] = {"flight_seats": FLIGHT_SEATS, "desk_postings": DESK_POSTINGS}
+
 # Columns that identify one request: rows equal in these four columns are the
 # same request, whatever their arrival time.
 REQUEST_KEY = ["request_id", "reservation_id", "staff_id", "requested_at"]

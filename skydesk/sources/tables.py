@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skydesk.sources.schemas import TABLE_SCHEMAS
+from skydesk.sources.schemas import PLANNING_SCHEMAS, TABLE_SCHEMAS
 
 # Integer types that widen losslessly to bigint.
 _WIDENS_TO_LONG = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
@@ -93,14 +93,14 @@ def _modified_at(spark: SparkSession, path: str) -> int:
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one ticketing table with its declared schema.
+    """Read one ticketing or planning table with its declared schema.
 
     The first read of a path in a session infers the file schema from the
     parquet footers and checks it; later reads reuse the checked file schema
     and skip the footer pass. One file's schema stands for all part files of a
     table; :func:`check_every_file` checks each of them, once, when data comes in.
     """
-    schema = TABLE_SCHEMAS[name]
+    schema = {**TABLE_SCHEMAS, **PLANNING_SCHEMAS}[name]
     path = table_path(base_dir, name)
     key = (id(spark), path, _modified_at(spark, path))
     if key in _CHECKED:

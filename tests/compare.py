@@ -18,7 +18,7 @@ TABLES = ["staff", "flights", "passengers", "reservations", "tickets", "ticket_r
 def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in [*TABLES, "flight_seats"]:
+    for name in [*TABLES, "flight_seats", "desk_postings"]:
         if not Path(f"{base_dir}/{name}.parquet").exists():
             continue
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{base_dir}/{name}.parquet')")

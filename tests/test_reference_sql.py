@@ -5,11 +5,11 @@ from __future__ import annotations
 import pytest
 from compare import diff, duck
 
-from skydesk.plans import issuing, reports, runs
+from skydesk.plans import issuing, planning, reports, runs
 from skydesk.plans.sql_reference import reference_sql, reference_sql_names
 
 JOBS = {}
-for module in (issuing, reports, runs):
+for module in (issuing, planning, reports, runs):
     for name in reference_sql_names():
         job = getattr(module, name, None)
         if callable(job) and job.__module__ == module.__name__:
