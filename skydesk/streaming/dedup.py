@@ -5,103 +5,54 @@ is dropped, however late it comes. "First" is the earliest received_at, ties
 broken by requested_at, reservation_id and staff_id with nulls last, so the
 kept row does not depend on how rows fall into micro-batches.
 
-Spark's streaming ``dropDuplicates`` keeps whichever duplicate it meets first
-inside a micro-batch, so the choice among same-batch duplicates would not be
-deterministic. Instead the feed is grouped by request id and a small pandas
-function, run with ``applyInPandasWithState``, keeps one "seen" flag per id in
-the checkpointed state store: an unseen id emits its best row of the batch and
-becomes seen; a seen id emits nothing. The function folds the group's Arrow
-batches one at a time, so a hot id never has to be held whole in memory.
+Spark's streaming ``dropDuplicates`` remembers in the checkpointed state store
+which ids it has met, but keeps whichever duplicate it meets first inside a
+micro-batch. So it only tells which ids are new in a micro-batch, and the best
+of their rows is an aggregate over the micro-batch, which partial aggregation
+reduces per task however often an id repeats.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from skydesk.sources.schemas import TICKET_REQUESTS
 from skydesk.sources.sinks import write_batch
 
 FEED_COLUMNS = TICKET_REQUESTS.fieldNames()
 _VALUES = ["received_at", "requested_at", "reservation_id", "staff_id"]
-_TIMES = {"received_at", "requested_at"}
-# The function sees each value as a whole number that is never null and a flag
-# that tells nulls: pandas would turn a column of ids with nulls into floats,
-# which round ids above 2^53. In this order, nulls also sort last.
-_ORDER = [name for value in _VALUES for name in (f"{value}_null", value)]
-_FLAT_SCHEMA = "request_id long, " + ", ".join(f"{v}_null boolean, {v} long" for v in _VALUES)
-_STATE_SCHEMA = "seen boolean"
-
-
-def _best_row(frames: Iterator[pd.DataFrame]) -> pd.DataFrame | None:
-    best = None
-    for pdf in frames:
-        if pdf.empty:
-            continue
-        head = pdf.sort_values(_ORDER, kind="mergesort").head(1)
-        best = head if best is None else pd.concat([best, head]).sort_values(_ORDER, kind="mergesort").head(1)
-    return best
-
-
-def keep_first_arrival(
-    key: tuple, frames: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Emit the best row of an unseen request id and mark the id seen."""
-    if state.exists:
-        for _ in frames:
-            pass
-        return
-    best = _best_row(frames)
-    if best is not None:
-        state.update((True,))
-        yield best[["request_id", *_ORDER]]
-
 
-def first_arrivals(feed: DataFrame) -> DataFrame:
-    """Streaming rows of ``feed``, one per non-null request id: its first arrival."""
 
-    def flat(name: str) -> list[Column]:
-        number = F.unix_micros(name) if name in _TIMES else F.col(name)
-        return [F.col(name).isNull().alias(f"{name}_null"), F.coalesce(number, F.lit(0)).alias(name)]
-
-    def restored(name: str) -> Column:
-        value = F.timestamp_micros(name) if name in _TIMES else F.col(name)
-        return F.when(~F.col(f"{name}_null"), value).alias(name)
-
-    first = (
-        feed.where(F.col("request_id").isNotNull())
-        .select("request_id", *[column for value in _VALUES for column in flat(value)])
-        .groupBy("request_id")
-        .applyInPandasWithState(
-            keep_first_arrival,
-            outputStructType=_FLAT_SCHEMA,
-            stateStructType=_STATE_SCHEMA,
-            outputMode="append",
-            timeoutConf=GroupStateTimeout.NoTimeout,
-        )
-    )
-    return first.select("request_id", *[restored(value) for value in _VALUES]).select(*FEED_COLUMNS)
+def first_arrivals(rows: DataFrame, new_ids: DataFrame) -> DataFrame:
+    """The first arrival in ``rows`` of each request id that is in ``new_ids``."""
+    order = F.struct(*[part for v in _VALUES for part in (F.col(v).isNull().alias(f"{v}_null"), F.col(v))])
+    best = rows.groupBy("request_id").agg(F.min(order).alias("_first"))
+    return best.join(new_ids, "request_id", "left_semi").select("request_id", "_first.*").select(*FEED_COLUMNS)
 
 
 def start_request_dedup(feed: DataFrame, out_dir: str, checkpoint: str) -> StreamingQuery:
-    """Write each kept first arrival once, one batch folder per micro-batch."""
+    """Write each kept first arrival once, one batch folder per micro-batch. Rows without request id are dropped."""
+    rows = feed.where(F.col("request_id").isNotNull())
+    new_ids = rows.select("request_id").dropDuplicates().withColumn("_new", F.lit(True))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        # The micro-batch is read twice; keeping it spares a second pass over source and state.
+        batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            kept = first_arrivals(batch.where(~F.col("_new")), batch.where("_new").select("request_id"))
+            write_batch(kept, out_dir, batch_id)
+        finally:
+            batch.unpersist()
+
     return (
-        first_arrivals(feed)
+        rows.withColumn("_new", F.lit(False))
+        .unionByName(new_ids, allowMissingColumns=True)
         .writeStream.outputMode("append")
-        .foreachBatch(lambda df, batch_id: write_batch(df, out_dir, batch_id))
+        .foreachBatch(write)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
-
-
-# Ship this module's code with the state function instead of importing it on
-# the executors, so the workers need no installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
