@@ -30,7 +30,7 @@ from skydesk.sources.sinks import (
     read_ticket_batches,
     write_batch,
 )
-from skydesk.sources.tables import Tables, check_every_file, conform, load_tables, table_path
+from skydesk.sources.tables import Tables, load_tables, table_path
 
 RESOLVED_SCHEMA = T.StructType(
     [
@@ -130,12 +130,7 @@ def table_ingest_job(spark: SparkSession, base_dir: str, out_dir: str) -> DataFr
     Returns, per table, the input row count and the count without exact repeats
     (null equal to null), both computed from the written copy.
     """
-    for name, schema in TABLE_SCHEMAS.items():
-        check_every_file(spark, table_path(base_dir, name), schema, name)
-    frames = {
-        name: conform(spark.read.parquet(table_path(base_dir, name)), schema, name)
-        for name, schema in TABLE_SCHEMAS.items()
-    }
+    frames = load_tables(spark, base_dir).as_dict()
     parts = []
     for name, df in frames.items():
         df.write.mode("errorifexists").parquet(table_path(out_dir, name))

@@ -1,13 +1,14 @@
 """Loading the ticketing tables under their declared schemas.
 
 Each table lives at ``{base_dir}/{name}.parquet`` (a file or a folder of part
-files). Loading reads the parquet footers only, checks them against the
+files). Loading reads the parquet footers only, checks each against the
 declared schema and returns a lazy, typed DataFrame; column pruning and filter
 pushdown still reach the scan because the only added expressions are casts.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,10 @@ from skydesk.sources.schemas import PLANNING_SCHEMAS, TABLE_SCHEMAS
 _WIDENS_TO_LONG = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 
 
+#: Part files whose footers are looked at together.
+FOOTERS_AT_ONCE = 32
+
+
 class SchemaMismatch(ValueError):
     """A table's files do not carry its declared columns and types."""
 
@@ -34,49 +39,49 @@ def _readable_as(found: T.DataType, declared: T.DataType) -> bool:
     return type(found) is type(declared)
 
 
-def conform(df: DataFrame, schema: T.StructType, name: str = "table") -> DataFrame:
-    """Select ``schema``'s columns from ``df`` with their declared types.
+def check_schema(found: T.StructType, declared: T.StructType, name: str) -> None:
+    """Raise SchemaMismatch unless ``found`` has each declared column in a type that can be read as the declared one.
 
-    Raises SchemaMismatch when a column is missing or holds a type that cannot
-    be read as the declared one without guessing (a timestamp without a zone,
-    a string holding numbers, a narrowing cast). Extra columns are dropped.
+    A timestamp without a zone, a string holding numbers and a narrowing cast
+    would be guesses.
     """
-    found = {f.name: f.dataType for f in df.schema.fields}
+    types = {f.name: f.dataType for f in found.fields}
     problems = []
-    for field in schema.fields:
-        if field.name not in found:
+    for field in declared.fields:
+        if field.name not in types:
             problems.append(f"missing column {field.name}")
-        elif not _readable_as(found[field.name], field.dataType):
-            problems.append(
-                f"column {field.name} is {found[field.name].simpleString()}, "
-                f"declared {field.dataType.simpleString()}"
-            )
+        elif not _readable_as(types[field.name], field.dataType):
+            problems.append(f"column {field.name} is {types[field.name].simpleString()}, declared {field.dataType.simpleString()}")
     if problems:
         raise SchemaMismatch(f"{name}: " + "; ".join(problems))
-    return df.select(
-        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
-    )
 
 
-def check_every_file(spark: SparkSession, path: str, schema: T.StructType, name: str = "table") -> None:
-    """Raise SchemaMismatch unless each part file under ``path`` has ``schema``'s columns, all in the same types.
+def conform(df: DataFrame, schema: T.StructType, name: str = "table") -> DataFrame:
+    """Select ``schema``'s columns from ``df`` with their declared types; see :func:`check_schema`. Extra columns are dropped."""
+    check_schema(df.schema, schema, name)
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def check_every_file(spark: SparkSession, path: str, schema: T.StructType, name: str = "table") -> T.StructType:
+    """The declared columns as the part files under ``path`` hold them.
 
-    Spark compares the types when it merges the files' schemas. A column that a
-    file lacks reads as null, so one scan finds the files in which a column has
-    no value at all, and only these files' own schemas are looked up. Files
-    without rows add nothing and are not looked at.
+    Raises SchemaMismatch unless each part file has all of them, in readable
+    types that are the same in every file. Only footers are read: each file's
+    in a Spark task of its own, many at a time.
     """
-    try:
-        merged = spark.read.option("mergeSchema", "true").parquet(path)
-    except Exception as error:
-        if "CANNOT_MERGE_SCHEMAS" not in str(error):
-            raise
-        raise SchemaMismatch(f"{name}: part files differ in the type of a column") from error
-    conform(merged, schema, name)
-    columns = schema.fieldNames()
-    filled = merged.groupBy(F.col("_metadata.file_path").alias("file")).agg(*[F.count(c).alias(c) for c in columns])
-    for row in filled.where(F.least(*columns) == 0).select("file").toLocalIterator():
-        conform(spark.read.parquet(row.file), schema, f"{name}, {row.file}")
+
+    def stored(file: str) -> T.StructType:
+        found = spark.read.parquet(file).schema
+        check_schema(found, schema, f"{name}, {file}")
+        return T.StructType([found[c] for c in schema.fieldNames()])
+
+    files = spark.read.parquet(path).inputFiles()
+    with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
+        first, *others = pool.map(stored, files)
+    for file, found in zip(files[1:], others):
+        if [f.dataType for f in found] != [f.dataType for f in first]:
+            raise SchemaMismatch(f"{name}: {file} and {files[0]} differ in the type of a column")
+    return first
 
 
 # Paths whose files were already checked against their declared schema in a
@@ -95,20 +100,16 @@ def _modified_at(spark: SparkSession, path: str) -> int:
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one ticketing or planning table with its declared schema.
 
-    The first read of a path in a session infers the file schema from the
-    parquet footers and checks it; later reads reuse the checked file schema
-    and skip the footer pass. One file's schema stands for all part files of a
-    table; :func:`check_every_file` checks each of them, once, when data comes in.
+    The first read of a path in a session checks every part file with
+    :func:`check_every_file`; later reads reuse what it found until the files
+    change.
     """
     schema = {**TABLE_SCHEMAS, **PLANNING_SCHEMAS}[name]
     path = table_path(base_dir, name)
     key = (id(spark), path, _modified_at(spark, path))
-    if key in _CHECKED:
-        return conform(spark.read.schema(_CHECKED[key]).parquet(path), schema, name)
-    raw = spark.read.parquet(path)
-    typed = conform(raw, schema, name)
-    _CHECKED[key] = raw.schema
-    return typed
+    if key not in _CHECKED:
+        _CHECKED[key] = check_every_file(spark, path, schema, name)
+    return conform(spark.read.schema(_CHECKED[key]).parquet(path), schema, name)
 
 
 @dataclass(frozen=True)

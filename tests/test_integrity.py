@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from skydesk.operators import integrity
 from skydesk.plans import runs
 from skydesk.sources.schemas import TABLE_SCHEMAS
-from skydesk.sources.tables import SchemaMismatch, conform
+from skydesk.sources.tables import SchemaMismatch, conform, read_table
 
 
 def test_planted_faults_are_found(spark):
@@ -92,10 +92,13 @@ def test_ingest_fails_on_missing_column(spark, scratch):
 
 
 @pytest.mark.parametrize("part", ["staff_id bigint", "staff_id bigint, staff_name int"])
-def test_ingest_fails_if_one_part_file_differs(spark, scratch, part):
+def test_loading_fails_if_one_part_file_differs(spark, scratch, part):
     fixture.write(spark, f"{scratch}/in")
     bad = spark.createDataFrame([(1, 2)[: part.count(",") + 1]], part)
+    assert read_table(spark, f"{scratch}/in", "staff").count() == 7
     bad.write.mode("append").parquet(f"{scratch}/in/staff.parquet")
+    with pytest.raises(SchemaMismatch, match="part-"):
+        read_table(spark, f"{scratch}/in", "staff")
     with pytest.raises(SchemaMismatch):
         runs.table_ingest_job(spark, f"{scratch}/in", f"{scratch}/out")
 
