@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skydesk.llm.components import components, roots
@@ -24,6 +24,8 @@ from skydesk.llm.words import mixed, shingles
 
 #: Minwise tokens that nodes choose from, and bits of the sketch.
 TOKENS, BITS = 64, 256
+#: Members of a large node that near copies gather at.
+HUBS = 8
 _random = np.random.default_rng(7)
 _FACTOR = _random.integers(0, 2**31, BITS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _SHIFT = _random.integers(0, 2**32, BITS, dtype=np.uint32)
@@ -103,9 +105,11 @@ def _compare(nodes: DataFrame, most: int) -> DataFrame:
 def clusters(sets: DataFrame, similarity: float, trees: int, branches: int, depth: int, node_size: int) -> DataFrame:
     """(doc_id, cluster) for documents that may be linked; linked documents share a cluster.
 
-    ``sets`` has a row for each distinct set. In a large node, documents whose
-    sketch is within ``most`` bits of one member's go no further: all that
-    they may be linked with are within twice as many, and join that member too.
+    ``sets`` has a row for each distinct set. In a large node a few members
+    are hubs, and documents whose sketch is within ``most`` bits of a hub go
+    no further: all that they may be linked with are within twice as many, and
+    join that hub too. So a few documents stand for a large group of near
+    copies on the way down.
     """
     most = _most_apart(similarity)
 
@@ -113,7 +117,12 @@ def clusters(sets: DataFrame, similarity: float, trees: int, branches: int, dept
         position = F.pmod(F.xxhash64("node", F.lit(pick)), F.lit(TOKENS)).cast("int")
         return F.xxhash64("node", position, F.get("tokens", position))
 
-    apart = sum((F.bit_count(F.get("sketch", F.lit(i)).bitwiseXOR(F.get("hub_sketch", F.lit(i)))) for i in range(BITS // 64)), F.lit(0))
+    def apart(a: Column, b: Column) -> Column:
+        return sum((F.bit_count(F.get(a, F.lit(i)).bitwiseXOR(F.get(b, F.lit(i)))) for i in range(BITS // 64)), F.lit(0))
+
+    def near(sketch: Column) -> Column:
+        return F.filter("hubs", lambda hub: apart(hub["sketch"], sketch) <= 2 * most)
+
     front = sets.withColumn("node", F.explode(F.array(*[F.lit(t).cast("long") for t in range(trees)])))
     edges = []
     for level in range(depth):
@@ -126,11 +135,16 @@ def clusters(sets: DataFrame, similarity: float, trees: int, branches: int, dept
             least = large.groupBy("node").agg(F.min("doc_id").alias("b"))
             edges.append(large.join(least, "node").select(F.col("doc_id").alias("a"), "b"))
             break
-        pick = F.xxhash64("node", "doc_id")
-        hubs = large.groupBy("node").agg(F.min_by("doc_id", pick).alias("hub"), F.min_by("sketch", pick).alias("hub_sketch"))
-        large = saved(large.join(hubs, "node").select("node", "doc_id", "hub", apart.alias("apart")), "large_nodes")
-        edges.append(large.where(F.col("apart") <= 2 * most).select(F.col("doc_id").alias("a"), F.col("hub").alias("b")))
-        large = large.where(F.col("apart") > most)
+        picks = [F.min_by(F.struct("doc_id", "sketch"), F.xxhash64("node", "doc_id", F.lit(i))) for i in range(HUBS)]
+        hubs = large.groupBy("node").agg(F.array(*picks).alias("hubs"))
+        # Of hubs close to each other, documents join only the first.
+        first = F.transform("hubs", lambda hub: F.struct(hub["sketch"].alias("sketch"), F.get(near(hub["sketch"]), F.lit(0))["doc_id"].alias("first")))
+        large = large.join(hubs.select("node", first.alias("hubs")), "node")
+        joined = F.array_distinct(F.transform(near(F.col("sketch")), lambda hub: hub["first"]))
+        gone = F.exists("hubs", lambda hub: apart(hub["sketch"], F.col("sketch")) <= most)
+        large = saved(large.select("node", "doc_id", joined.alias("joined"), gone.alias("gone")), "large_nodes")
+        edges.append(large.select(F.col("doc_id").alias("a"), F.explode("joined").alias("b")))
+        large = large.where("not gone")
         if large.isEmpty():
             break
         front = large.select("node", "doc_id").join(sets, "doc_id")
@@ -232,7 +246,7 @@ def near_duplicates(
     trees: int = 4,
     branches: int = 2,
     depth: int = 6,
-    node_size: int = 128,
+    node_size: int = 1000,
     block_shingles: int = 4_000_000,
 ) -> DataFrame:
     """Group documents whose sets of word shingles are alike.
