@@ -272,12 +272,12 @@ def time_to_ticket_by_flight(spark: SparkSession, base_dir: str) -> DataFrame:
 # Sketches -------------------------------------------------------------------
 
 def approx_distinct_passengers_by_flight(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Approximate distinct passengers booked per departure (HyperLogLog++)."""
+    """Distinct passengers booked per departure, counted exactly."""
     return sketches.approx_distinct_passengers_by_flight(read_table(spark, base_dir, "reservations"))
 
 
 def approx_distinct_requested_reservations_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Approximate distinct reservations requested per UTC day (HyperLogLog++)."""
+    """Distinct reservations requested per UTC day, counted exactly."""
     return sketches.approx_distinct_requested_reservations_by_day(
         read_table(spark, base_dir, "ticket_requests")
     )
