@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from skydesk.llm.components import components, roots
 from skydesk.llm.storage import binaries, one, saved, value_bytes, whole_groups
 
-#: Standard deviations that lists and looked-up distances allow for chance.
-SURE = 4.0
+#: Standard deviations by which linked vectors may stray towards another list.
+SURE = 2.5
 
 
 def _squares(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -43,9 +43,14 @@ def _centres(x: np.ndarray, k: int, passes: int = 8) -> np.ndarray:
 
 @dataclass
 class Index:
-    """Centroids of the lists, codewords of each subspace, and how far linked unit vectors lie apart at most."""
+    """Centroids of the lists, codewords of each subspace, and how far linked unit vectors lie apart at most.
+
+    ``margins`` holds, for each two lists, how far linked vectors may stray from
+    one towards the other, times the distance of their centroids.
+    """
 
     lists: np.ndarray
+    margins: np.ndarray
     spaces: list[np.ndarray]
     words: list[np.ndarray]
     reach: float
@@ -62,22 +67,38 @@ class Index:
         """Which lists may hold vectors linked with each row.
 
         A linked vector is in another list only if it crosses the plane between
-        the two centroids; along one direction it strays by ``reach`` over the
-        root of the dimension, give or take.
+        the two centroids.
         """
         squares = _squares(x, self.lists)
         best = squares.argmin(axis=1)
-        between = np.sqrt(_squares(self.lists, self.lists))[best]
         away = squares - squares[np.arange(len(x)), best][:, None]
-        return away <= 2 * between * SURE * self.reach / x.shape[1] ** 0.5 + 1e-9
+        return away <= 2 * self.margins[best] + 1e-9
 
     def close(self, x: np.ndarray, at: int, codes: np.ndarray, error: np.ndarray) -> np.ndarray:
-        """Whether each row of ``x`` may be linked with each coded vector of list ``at``."""
+        """Whether each row of ``x`` may be linked with each coded vector of list ``at``.
+
+        No linked vector is left out: its code lies no further away than the
+        vector itself and the coding error together.
+        """
         rest, found = x - self.lists[at], np.zeros((len(x), len(codes)), np.float32)
         for i, (space, words) in enumerate(zip(self.spaces, self.words)):
             found += _squares(rest[:, space], words).astype(np.float32)[:, codes[:, i]]
-        stray = 2 * SURE * self.reach * np.sqrt(error / x.shape[1])
-        return found <= (self.reach**2 + error + stray).astype(np.float32)
+        return found <= ((self.reach + np.sqrt(error)) ** 2 * 1.0001 + 1e-6).astype(np.float32)
+
+
+def _margins(centres: np.ndarray, rest: np.ndarray, sample: np.ndarray, reach: float) -> np.ndarray:
+    """How far linked vectors stray along the line between two centroids, times its length.
+
+    They differ most in the directions in which the sample does, within its
+    lists or as a whole; whichever is more counts. No vector strays further
+    than ``reach``.
+    """
+    spread = np.zeros((len(centres), len(centres)))
+    for x in (rest, sample - sample.mean(axis=0)):
+        shares, axes = np.linalg.eigh(x.T @ x / max((x * x).sum(), 1e-300))
+        scaled = centres @ (axes * np.sqrt(np.maximum(shares, 0)))
+        spread = np.maximum(spread, np.sqrt(_squares(scaled, scaled)))
+    return reach * np.minimum(SURE * spread, np.sqrt(_squares(centres, centres)))
 
 
 def fit(sample: np.ndarray, lists: int, reach: float, subspaces: int = 8) -> Index:
@@ -85,12 +106,13 @@ def fit(sample: np.ndarray, lists: int, reach: float, subspaces: int = 8) -> Ind
     centres = _centres(sample, min(lists, len(sample)))
     rest = sample - centres[_squares(sample, centres).argmin(axis=1)]
     spaces = [s for s in np.array_split(np.arange(sample.shape[1]), subspaces) if len(s)]
-    return Index(centres, spaces, [_centres(rest[:, s], min(256, len(sample))) for s in spaces], reach)
+    words = [_centres(rest[:, s], min(256, len(sample))) for s in spaces]
+    return Index(centres, _margins(centres, rest, sample, reach), spaces, words, reach)
 
 
 def whole(dimension: int, reach: float) -> Index:
     """An index of one list that leaves every pair to the exact comparison."""
-    return Index(np.zeros((1, dimension)), [np.arange(dimension)], [np.zeros((1, dimension))], reach)
+    return Index(np.zeros((1, dimension)), np.zeros((1, 1)), [np.arange(dimension)], [np.zeros((1, dimension))], reach)
 
 
 def _by_length(batch: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch]]:
@@ -107,7 +129,7 @@ def _unit(column: pa.Array) -> np.ndarray:
 
 
 def near_duplicates(
-    vectors: DataFrame, column: str = "embedding", cosine: float = 0.9, sample: int = 20_000, list_size: int = 1000, block: int = 4000
+    vectors: DataFrame, column: str = "embedding", cosine: float = 0.9, sample: int = 20_000, list_size: int = 50, block: int = 4000
 ) -> DataFrame:
     """Link vectors whose cosine is at least ``cosine``, whatever their other columns say.
 
@@ -116,8 +138,8 @@ def near_duplicates(
     kept (it is that vector). Vectors of each length are compared among
     themselves and have an index of their own. It is fitted on ``sample``
     vectors chosen by a hash of their id, and holds every vector; lists of more
-    than ``block`` are compared in blocks. Up to ``list_size`` vectors of a
-    length are all compared with each other.
+    than ``block`` are compared in blocks. There is a list for every
+    ``list_size`` vectors, up to one for 50 of the sample.
 
     Vectors that are null or zero, or hold a null or non-finite number, link
     with nothing. A row without vec_id links with nothing. Rows that repeat a vec_id count as
@@ -141,7 +163,7 @@ def near_duplicates(
             index = whole(size, reach)
         else:
             chosen = distinct.where(F.size("vector") == size).orderBy(F.xxhash64("first_id"), "first_id").limit(sample).select("vector").toArrow()
-            index = fit(_unit(chosen["vector"]), max(1, min(number // list_size, sample // 20)), reach)
+            index = fit(_unit(chosen["vector"]), max(1, min(number // list_size, sample // 50)), reach)
         indexes[size] = index, n_lists
         n_lists += len(index.lists)
 

@@ -1,9 +1,10 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from skydesk.llm.components import roots
-from skydesk.llm.near_vectors import near_duplicates
+from skydesk.llm.near_vectors import fit, near_duplicates
 from skydesk.llm.storage import table
 
 SCHEMA = "vec_id long, embedding array<float>, n_links string"
@@ -49,6 +50,22 @@ def test_pairs_at_the_limit(spark):
     assert 990 <= found <= 1000
 
 
+@pytest.mark.parametrize("directions", [2, 4, 8, 64])
+def test_lists_hold_the_links(directions):
+    """Made-up vectors, even or with a few dominant directions: few lists are asked, and they hold the pairs at the limit."""
+    random, scale = np.random.default_rng(3), np.where(np.arange(64) < directions, 1.0, 0.05)
+    x, noise = random.normal(size=(2, 8000, 64)) * scale
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    noise -= (noise * x).sum(axis=1, keepdims=True) * x
+    y = 0.91 * x + (1 - 0.91**2) ** 0.5 * noise / np.linalg.norm(noise, axis=1, keepdims=True)
+    index = fit(x, 400, 0.2**0.5)
+    asked, (at, codes, error) = index.probes(x), index.encode(y)
+    assert asked[np.arange(len(x)), at].mean() > 0.98
+    # In two dimensions, a quarter of the circle's vectors are near the limit or linked.
+    assert asked.mean() < {2: 0.35, 4: 0.2, 8: 0.15, 64: 0.1}[directions]
+    assert all(index.close(x[i : i + 1], at[i], codes[i : i + 1], error[i : i + 1]).all() for i in range(500))
+
+
 def test_odd_rows(spark):
     a, b = [1.0, 0.0], [2.0, 0.1]
     rows = [(1, a), (2, a), (3, b), (4, None), (5, [0.0, 0.0]), (6, [1.0, None]), (7, [float("nan"), 1.0]), (8, [1.0]), (None, a), (9, [float("inf"), 1.0]), (10, [-1.0, 0.0])]
