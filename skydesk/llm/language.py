@@ -111,4 +111,5 @@ def identify(documents: DataFrame, profiles: Profiles) -> DataFrame:
 
     guess = F.pandas_udf(predict, "lang_pred string, score double")
     rest = documents.drop("lang_pred", "score")
-    return rest.withColumn("guess", guess(F.col("text").cast("string"))).select(*rest.columns, "guess.lang_pred", "guess.score")
+    found = guess(F.col("text").cast("string")).alias("found")
+    return rest.select(F.struct("*").alias("rest"), found).select("rest.*", "found.*")

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -22,3 +24,15 @@ def test_languages_are_learned_from_all_documents(spark, scratch):
         documents.write.parquet(f"{scratch}/{name}/documents.parquet")
         kept = corpus_pipeline.keep_known_languages(spark, docs, f"{scratch}/{name}")
         assert [r.doc_id for r in kept.collect()] == [1]
+
+
+def test_stages_keep_every_column(spark, data_dir):
+    """Columns named like those that the operators add come through unchanged, also from empty tables."""
+    base = f"{data_dir}/sf0.001"
+    names = ["score", "predicted", "lang_pred", "guess", "row_number", "document", "found"]
+    docs = spark.read.parquet(f"{base}/documents.parquet").withColumns({name: F.concat(F.lit(name), "doc_id") for name in names})
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, base)
+        assert kept.columns == docs.columns and kept.count() > 100
+        assert kept.exceptAll(docs).isEmpty()
+        assert stage(spark, docs.limit(0), base).isEmpty()

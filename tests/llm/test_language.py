@@ -9,11 +9,12 @@ from skydesk.llm.storage import table
 def test_held_out_accuracy_and_odd_rows(spark, data_dir):
     documents = table(spark, f"{data_dir}/sf0.01", "documents").select("doc_id", "text", "lang")
     odd = [(-1, None, "en"), (-2, "12 !!", None), (-3, "", "de"), (-4, "the and of " * 50_000, None)]
-    documents = documents.union(spark.createDataFrame(odd, "doc_id long, text string, lang string")).withColumn("score", F.lit("own"))
+    documents = documents.union(spark.createDataFrame(odd, "doc_id long, text string, lang string")).withColumns({"score": F.lit("own"), "guess": F.lit("kept")})
     profiles = language.learn_profiles(documents.where("doc_id % 2 = 0"))
     found = language.identify(documents, profiles)
-    assert found.columns == ["doc_id", "text", "lang", "lang_pred", "score"]
+    assert found.columns == ["doc_id", "text", "lang", "guess", "lang_pred", "score"]
     rows = {r.doc_id: r for r in found.collect()}
+    assert {r.guess for r in rows.values()} == {"kept"}
     held_out = [r for r in rows.values() if r.doc_id > 0 and r.doc_id % 2]
     assert sum(r.lang == r.lang_pred for r in held_out) > 0.97 * len(held_out)
     assert [(rows[i].lang_pred, rows[i].score) for i in (-1, -2, -3)] == [("und", 0.0)] * 3 and rows[-4].lang_pred == "en"
