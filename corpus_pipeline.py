@@ -10,10 +10,20 @@ from skydesk.llm.jobs import tokenizer_file
 from skydesk.llm.storage import saved, table
 
 
+def folded(docs: DataFrame) -> DataFrame:
+    """Each text with the row's other columns in one named ``document``, where no operator replaces them."""
+    return docs.select("text", F.struct(*[c for c in docs.columns if c != "text"]).alias("document"))
+
+
+def unfolded(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """The ``columns`` that :func:`folded` has put away."""
+    return rows.select(*[c if c == "text" else f"document.{c}" for c in columns])
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality model, learned from all labels, scores below one half."""
     model = quality.learn(table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels"))
-    return quality.scored(docs, model).where("predicted = 1").select(*docs.columns)
+    return unfolded(quality.scored(folded(docs), model).where("predicted = 1"), docs.columns)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -25,8 +35,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     profiles = language.learn_profiles(table(spark, sf_dir, "documents"))
     if not profiles.languages:
         return docs.where(F.col("text").cast("string").rlike(r"\p{L}"))
-    found = language.identify(docs, profiles)
-    return found.where((found.lang_pred != language.UNKNOWN) & (found.score >= language.LEAST_FIT)).select(*docs.columns)
+    found = language.identify(folded(docs), profiles)
+    return unfolded(found.where((found.lang_pred != language.UNKNOWN) & (found.score >= language.LEAST_FIT)), docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,12 +44,12 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
     Ids may be missing or repeated, so rows are told apart by a number of their own.
     """
-    rows = saved(docs.withColumn("row_number", F.monotonically_increasing_id()), "numbered_documents")
+    rows = saved(folded(docs).withColumn("row_number", F.monotonically_increasing_id()), "numbered_documents")
     groups = near_text.near_duplicates(rows.select(F.col("row_number").alias("doc_id"), "text"))
-    groups = groups.select(F.col("doc_id").alias("row_number"), "component_id").join(rows.select("row_number", "doc_id"), "row_number")
+    groups = groups.select(F.col("doc_id").alias("row_number"), "component_id").join(rows.select("row_number", "document.doc_id"), "row_number")
     best = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_number")).alias("best")
     kept = groups.groupBy("component_id").agg(best).select("best.row_number")
-    return rows.join(kept, "row_number", "left_semi").select(*docs.columns)
+    return unfolded(rows.join(kept, "row_number", "left_semi"), docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
