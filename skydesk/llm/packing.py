@@ -121,7 +121,7 @@ def pack(documents: DataFrame, tokenizer: str, end: int, length: int = 2048) ->
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, seen = TaskContext.get().partitionId(), np.zeros(length + 1, np.int64)
         for batch in slices(batches, "text"):
-            ids, bounds = encoder(tokenizer).encode(batch.column("text"), end)
+            ids, bounds = encoder(tokenizer, special=True).encode(batch.column("text"), end)
             tokens = np.diff(bounds)
             pieces = -(-tokens // length)
             doc = np.repeat(np.arange(len(tokens)), pieces)

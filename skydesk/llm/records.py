@@ -72,7 +72,7 @@ def write_records(documents: DataFrame, path: str, tokenizer: str, end: int) ->
         offset = before = 0
         with store.open_output_stream(f"{folder}/records/{name}") as out:
             for batch in slices(batches, "text"):
-                ids, bounds = encoder(tokenizer).encode(batch.column("text"), end)
+                ids, bounds = encoder(tokenizer, special=True).encode(batch.column("text"), end)
                 frames = [framed(ids[b:e].tobytes()) for b, e in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
                 out.write(b"".join(frames))
                 n, sizes = len(frames), np.array([len(x) for x in frames], np.int64)

@@ -30,15 +30,18 @@ def _hashes(words: pa.Array) -> np.ndarray:
 class Encoder:
     """Encodes texts with a byte-level tokenizer file; words met before are looked up.
 
-    Strings of special tokens within a text count as ordinary text.
+    Strings of special tokens within a text get those tokens' ids if ``special``
+    is set, as the tokenizers library does by default; else they are ordinary text.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, special: bool = False):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = not special
+        # Any of these may span the words that a text is cut into.
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values() if special or not t.special]
         self.width = np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
         self.line_end = self._direct(["\n"])[0][0]
         self._forget()
@@ -84,7 +87,8 @@ class Encoder:
         ``before``, a space or nothing, is put before each text. Null counts as empty. A byte-level pre-tokenizer cuts before a single
         space and around a single line feed between other characters than
         white space, so the ids of the words between, in turn, are those of
-        the text. Texts with other white space are encoded as a whole.
+        the text. Texts with other white space or with special tokens are
+        encoded as a whole.
         """
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
         if not len(texts):
@@ -99,6 +103,8 @@ class Encoder:
 
         odd = pc.or_(pc.equal(known, ""), pc.not_equal(known, pc.utf8_trim_whitespace(known))).to_numpy(zero_copy_only=False)
         whole = np.add.reduceat(odd[code], text_bounds[:-1]) > 0
+        for token in self.special:
+            whole |= pc.match_substring(texts, token).to_numpy(zero_copy_only=False)
         spaced = np.ones(len(code), np.int64)
         spaced[word_bounds[:-1]] = 0
         spaced[text_bounds[:-1]] = len(before)
@@ -135,6 +141,6 @@ def _bounds(lists: pa.Array) -> np.ndarray:
 
 
 @lru_cache(maxsize=1)
-def encoder(path: str) -> Encoder:
+def encoder(path: str, special: bool = False) -> Encoder:
     """One encoder for each Python worker."""
-    return Encoder(path)
+    return Encoder(path, special)

@@ -29,13 +29,12 @@ def direct(path, rows):
     from tokenizers import Tokenizer
 
     library = Tokenizer.from_file(path)
-    library.encode_special_tokens = True
     return {i: library.encode(text or "", add_special_tokens=False).ids for i, text in rows}
 
 
 def test_encoder_agrees_with_the_library(path, rows, direct, monkeypatch):
     monkeypatch.setattr(tokens, "KNOWN_WORDS", 3000)
-    encoder = tokens.Encoder(path)
+    encoder = tokens.Encoder(path, special=True)
     for begin in range(0, len(rows), 40):
         some = rows[begin : begin + 40]
         ids, bounds = encoder.encode(pa.array([t for _, t in some]), 7)
@@ -67,6 +66,12 @@ def test_damage_is_found():
             records.payload_at(memoryview(data[:i] + bytes([data[i] ^ 1]) + data[i + 1 :]), 0)
 
 
+def test_special_tokens_as_plain_text(path):
+    text = "a<|endoftext|> b"
+    plain, special = ([*tokens.Encoder(path, s).encode(pa.array([text, "a b"]), 7)[0]] for s in (False, True))
+    assert 50256 not in plain and special.count(50256) == 1 and plain[-3:] == special[-3:]
+
+
 @pytest.mark.parametrize("length", [64, 2048])
 def test_packing_holds_each_id_once(spark, path, rows, direct, length):
     documents = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, length int").repartition(3)
