@@ -215,6 +215,20 @@ def resolve_competing_requests(
     return settle_eligible(validate_requests(requests, staff, reservations, tickets))
 
 
+def replay_without_days(classified: DataFrame, first_day: Column, last_day: Column) -> DataFrame:
+    """Who wins each reservation day by day, with all requests (``old``) and without those of some days (``new``).
+
+    ``classified`` has each request's ``batch_date``; both days count as left
+    out. The structs hold batch_date, requested_at, request_id and staff_id;
+    ``new`` is null if no request is left for the reservation. Days are
+    replayed one after the other, so the earliest day's first request wins.
+    """
+    winner = F.struct("batch_date", *SETTLING_ORDER)
+    left_out = F.col("batch_date").between(first_day, last_day)
+    eligible = classified.where(F.col("outcome") == ELIGIBLE)
+    return eligible.groupBy("reservation_id").agg(F.min(winner).alias("old"), F.min(F.when(~left_out, winner)).alias("new"))
+
+
 def tickets_from_issued(resolved: DataFrame) -> DataFrame:
     """The ticket rows of ISSUED requests."""
     return tickets_of(resolved.where(F.col("outcome") == ISSUED))

@@ -38,6 +38,31 @@ def rank_in_time(rows: DataFrame, key: str, at: str, then: Sequence[Column | str
     return blocked.join(before, [key, "_block"]).select(*rows.columns, (F.col("_before") + place).cast("long").alias(name))
 
 
+def totals_before(rows: DataFrame, key: str, at: str, then: Sequence[Column | str], sums: dict[str, str] | None = None,
+                  minima: dict[str, str] | None = None, micros: int = 30 * MICROS_PER_DAY) -> DataFrame:
+    """Add running totals over each key's rows before the row, in the order of ``at`` and ``then``.
+
+    ``sums`` and ``minima`` name the new columns and those they sum up. Before
+    a key's first row a sum is 0 and a minimum null. ``key`` and ``at`` must
+    not be null. ``rows`` is read twice, so write it first if it is costly.
+    """
+    blocked = rows.withColumn("_block", time_block(at, micros))
+    earlier = W.partitionBy(key).orderBy("_block").rowsBetween(W.unboundedPreceding, -1)
+    within = W.partitionBy(key, "_block").orderBy(at, *then).rowsBetween(W.unboundedPreceding, -1)
+    wanted = [(name, c, F.sum) for name, c in (sums or {}).items()] + [(name, c, F.min) for name, c in (minima or {}).items()]
+
+    carried = blocked.groupBy(key, "_block").agg(*[total(c).alias(f"_{name}") for name, c, total in wanted])
+    carried = carried.select(key, "_block", *[total(f"_{name}").over(earlier).alias(f"_{name}") for name, _, total in wanted])
+    placed = blocked.select("*", *[total(c).over(within).alias(name) for name, c, total in wanted]).join(carried, [key, "_block"])
+
+    def joined(name: str, total) -> Column:
+        if total is F.min:
+            return F.least(name, f"_{name}")
+        return F.coalesce(name, F.lit(0)) + F.coalesce(f"_{name}", F.lit(0))
+
+    return placed.select(*rows.columns, *[joined(name, total).alias(name) for name, _, total in wanted])
+
+
 def latest_before(facts: DataFrame, changes: DataFrame, key: str, at: str, since: str, newest: str,
                   values: Sequence[str], micros: int = MICROS_PER_DAY) -> DataFrame:
     """As-of join: add to each fact the ``values`` of its key's latest change at or before ``at``.

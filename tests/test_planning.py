@@ -47,7 +47,7 @@ def test_as_of_join_agrees_with_a_search(spark):
     found = latest_before(
         spark.createDataFrame(facts, "k long, at timestamp, i long"), spark.createDataFrame(changes, "k long, since timestamp, n long, desk string"),
         "k", "at", "since", "n", ["desk"],
-    )
+    )
     expected = []
     for k, at, i in facts:
         held = [(since, n, desk) for key, since, n, desk in changes if None not in (k, at, since) and key == k and since <= at]
@@ -89,7 +89,7 @@ def test_desk_load_counts_every_timed_request(spark, scratch):
     postings = [
         (1, 2, " c01", ts("2024-01-11 09:00:00")), (2, 3, "C01 ", ts("2024-01-01 00:00:00")),
         (3, 3, "B2", ts("2024-01-11 09:05:00")), (4, 3, "C01", ts("2024-01-11 09:05:00")), (5, 4, None, ts("2024-01-01 00:00:00")),
-    ]
+    ]
     spark.createDataFrame(postings, DESK_POSTINGS).write.parquet(f"{scratch}/desk_postings.parquet")
     rows = {(r.desk, r.hour_start.hour, r.hour_start.day): (r.n_requests, r.n_staff) for r in planning.desk_load_by_hour(spark, scratch).collect()}
     assert sum(n for n, _ in rows.values()) == 14
@@ -117,7 +117,7 @@ def test_open_reservations_balance(spark):
         "reservations": reservations + reservations[:2],
         "flights": [(1, "F1", day[7]), (2, "F2", day[4])],
         "tickets": [("TK1", 1, 1, day[2], None), ("TK1R", 1, 1, day[6], None), ("TK2", 2, 1, day[5], None), ("TK4", 4, 1, day[1], None)],
-    })
+    })
     rows = history.open_reservations_by_day(t.reservations, t.flights, t.tickets).orderBy("day").collect()
     assert [(r.day.day, *r[1:]) for r in rows] == [(1, 2, 0, 0, 2), (2, 1, 1, 0, 2), (3, 2, 1, 0, 3), (4, 0, 0, 2, 1)]
 
@@ -128,14 +128,14 @@ def test_clean_tables_keep_or_quarantine_each_row(spark, scratch):
     tickets = fixture.rows()["tickets"] + [
         ("TK1R", 1, 1, at, None), ("TK0", 2, 1, at, None), ("TK8", 8, 999, at, None), ("TK8R", 8, 1, at + dt.timedelta(1), None),
         ("TK20", 20, 999, at, None), ("TK50", 50, 1, at, None),
-    ]
+    ]
     t = fixture.tables(spark, {"reservations": reservations * 2, "tickets": tickets * 2})
     faulty = {r.row_key: r.reason for r in planning.clean_tables_publish_job(t, scratch).collect()}
     assert faulty == {
         "20": publishing.UNKNOWN_PASSENGER, "21": publishing.UNKNOWN_PASSENGER, "22": publishing.UNKNOWN_FLIGHT,
         "TK1R": publishing.SECOND_TICKET, "TK2": publishing.SECOND_TICKET, "TK8": publishing.UNKNOWN_STAFF,
         "TK20": publishing.QUARANTINED_RESERVATION, "TK50": publishing.UNKNOWN_RESERVATION,
-    }
+    }
     kept = spark.read.parquet(f"{scratch}/reservations.parquet").collect()
     assert {r.reservation_id for r in kept} == set(range(1, 15)) and len(kept) == 14
     assert {r.reservation_id for r in kept if r.status == "TICKETED"} == set(range(1, 9))
