@@ -72,7 +72,7 @@ def test_odd_rows(spark):
     found = near_duplicates(spark.createDataFrame([(*r, "x") for r in rows], SCHEMA)).collect()
     assert {r.vec_id: (r.n_links, r.component_id, r.kept) for r in found} == {
         1: (2, 1, True), 2: (2, 1, False), 3: (2, 1, False), None: (0, None, True), **{i: (0, i, True) for i in (4, 5, 6, 7, 8, 9, 10)},
-    }
+    }
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).collect() == []
 
 

@@ -32,11 +32,11 @@ def test_links_orders_and_validates(spark):
     assert len(rows) == 10 and len(found) == 8
     assert {k: r.step for k, r in found.items()} == {
         (1, "x"): 2, (1, "y"): 1, (1, "z"): 0, (1, "p"): None, (1, "q"): None, (2, "x"): 0, (2, "w"): 0, (2, "v"): None,
-    }
+    }
     assert {k: r.problems for k, r in found.items()} == {
         (1, "x"): ["type of a"], (1, "y"): [], (1, "z"): [], (1, "p"): ["unknown more"], (1, "q"): ["missing b"],
         (2, "x"): ["unknown tool", "no call lost"], (2, "w"): ["arguments are not a JSON object"], (2, "v"): None,
-    }
+    }
     assert found[1, "x"].call_json == '{"arguments":{"a":1.5,"b":2},"id":"x","name":"add"}'
     assert found[1, "x"].result_json == '{"content":"3","id":"x"}' and found[1, "x"].n_results == 2
     assert found[2, "x"].call_json == '{"arguments":"{\\"a","id":"x","name":"none"}'

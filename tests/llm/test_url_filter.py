@@ -17,7 +17,7 @@ ODD = [
     ("https://www.Shop.org/help/1", "www.shop.org", "/help/1", "shop.org/help/"), ("http://myshop.org/", "myshop.org", "/", "org/"),
     ("http://a.net/ads", "a.net", "/ads", None), ("http://a.net/ads/\n2?q", "a.net", "/ads/\n2", "net/ads/"),
     ("http://?a/b", "", "", None), ("http://Ä.org/é", "Ä.org", "/é", "org/"), ("http://a.org/" + "b/" * 50_000, "a.org", "/" + "b/" * 50_000, "org/"),
-]
+]
 
 
 def test_hosts_paths_and_rules(spark):
