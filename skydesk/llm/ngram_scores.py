@@ -2,12 +2,18 @@
 
 Stupid backoff over pairs of words: a word scores the count of the pair it
 makes with the word before it, over the count of that word. A text's first
-word scores its own share of all words. The documents scored are those
-counted, so the corpus has each of their pairs and no other word backs off.
-
-A document's score is a sum over its n-grams: each pair adds the logarithm of
-its count, and each word but the last takes off that of its own. So one table
-holds the count of every n-gram, and the documents' n-grams are joined to it.
+word scores its own share of all words, and so does a word whose pair was never
+counted, times a constant: it backs off.
+
+:func:`scores` is for the documents that are themselves counted. The corpus has
+each of their pairs, so none of their words backs off, and a document's score is
+a sum over its n-grams: each pair adds the logarithm of its count, and each word
+but the last takes off that of its own. So one table holds the count of every
+n-gram, and the documents' n-grams are joined to it.
+
+:func:`scores_under` scores any documents by the counts of a corpus. Whether a
+pair was counted decides which single word a position needs, so its n-grams are
+joined to the table of counts twice.
 """
 
 from __future__ import annotations
@@ -29,6 +35,10 @@ COMMON = 100_000
 #: The tables are partitioned by hash in so many parts; one part at a time is counted or joined, so that its
 #: shuffles are gone before the next begins.
 PARTS = 2
+#: What a word that backs off has its own share multiplied by.
+BACKOFF = 0.4
+#: Occurrences that a word counts for which the corpus lacks.
+UNSEEN = 0.5
 
 
 def union(parts: list[DataFrame]) -> DataFrame:
@@ -150,3 +160,72 @@ def scores(documents: DataFrame) -> DataFrame:
         score = F.sum(F.coalesce("base", F.col("times") * F.log("count"), F.lit(0.0)))
         summed.append(saved(met.groupBy("doc_id").agg(n_words.alias("n_words"), score.alias("log_score")), "part_scores"))
     return union(summed).groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), F.sum("log_score").alias("log_score"))
+
+
+def positions(documents: DataFrame) -> DataFrame:
+    """A row for each word of each text: doc_id, word, and before and pair (null for a text's first word).
+
+    Each text has a further row without word.
+    """
+
+    def list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            word, _, _, bounds, _ = words(batch.column("text"))
+            texts = np.arange(batch.num_rows)
+            text = np.concatenate([texts, np.repeat(texts, np.diff(bounds))])
+            # The rows without word come first; what stands before a text's first word is not its own.
+            word = np.concatenate([np.zeros(batch.num_rows, np.uint64), word])
+            none = np.arange(len(word)) < batch.num_rows
+            first = none | (text != np.roll(text, 1)) | np.roll(none, 1)
+            before = np.roll(word, 1)
+            columns = [(word, none), (before, first), (_pair_ids(before, word), first)]
+            arrays = [pa.array(values.view(np.int64), mask=mask) for values, mask in columns]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(text)), *arrays], ["doc_id", "word", "before", "pair"])
+
+    rows = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    return rows.mapInArrow(list_words, "doc_id long, word long, before long, pair long")
+
+
+def looked_up(rows: DataFrame, gram: str, counts: DataFrame, least: float, name: str) -> DataFrame:
+    """Add the count of the n-gram in column ``gram`` as ``name``; null if there is none.
+
+    N-grams counted ``least`` times or more are broadcast. Rows that have
+    found theirs, or have none to look for, are spread over the second join.
+    """
+    common = counts.where(F.col("count") >= least).select(F.col("gram").alias(gram), F.col("count").alias("_common"))
+    others = counts.where(F.col("count") < least).select(F.col("gram").alias("_key"), F.lit(True).alias("_open"), F.col("count").alias("_other"))
+    still_open = F.col(gram).isNotNull() & F.col("_common").isNull()
+    met = rows.join(F.broadcast(common), gram, "left").withColumn("_open", still_open)
+    met = met.withColumn("_key", F.when(F.col("_open"), F.col(gram)).otherwise(F.xxhash64(*rows.columns)))
+    return met.join(others, ["_key", "_open"], "left").select(*rows.columns, F.coalesce("_common", "_other").alias(name))
+
+
+def scores_under(documents: DataFrame, corpus: DataFrame) -> DataFrame:
+    """Score each document by the counts of ``corpus``, which need not hold it.
+
+    Returns the columns of :func:`scores`, which gives the same for the
+    documents of the corpus itself, and n_backed_off, the number of words that
+    back off to their own share. A word that the corpus lacks counts as half
+    an occurrence. Odd rows count as there.
+    """
+    counts = union([saved(counted(corpus, part), "ngram_counts") for part in range(PARTS)])
+    total = counts.where("gram is null").agg(F.sum("count")).first()[0] or 1
+    counts, least = counts.where("gram is not null"), total / COMMON
+
+    pairs = looked_up(positions(documents), "pair", counts, least, "pair_count")
+    paired = F.col("pair_count").isNotNull()
+    backs_off = F.col("pair").isNotNull() & ~paired
+    # A pair's count is over that of the word before it; all other positions need their own word's.
+    needed = pairs.select(
+        "doc_id",
+        F.when(paired, F.col("before")).otherwise(F.col("word")).alias("gram"),
+        F.when(paired, -1).otherwise(1).alias("sign"),
+        F.when(paired, F.log("pair_count")).when(backs_off, log(BACKOFF / total)).otherwise(-log(total)).alias("known"),
+        backs_off.alias("backs_off"),
+    )
+    score = F.col("known") + F.col("sign") * F.log(F.coalesce("word_count", F.lit(UNSEEN)))
+    return looked_up(needed, "gram", counts, least, "word_count").groupBy("doc_id").agg(
+        F.count("gram").alias("n_words"),
+        F.coalesce(F.sum(F.when(F.col("gram").isNotNull(), score)), F.lit(0.0)).alias("log_score"),
+        F.count_if("backs_off").alias("n_backed_off"),
+    )
