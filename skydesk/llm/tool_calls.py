@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from skydesk.llm.storage import saved
 
 KEY = ["conv_id", "call_id"]
+#: Keep nulls, so that an answer without content differs from one without the field.
+WITH_NULLS = {"ignoreNullFields": "false"}
 
 
 def json_type(value: Column) -> Column:
@@ -24,8 +26,9 @@ def json_type(value: Column) -> Column:
 def problems(arguments: Column, types: Column, required: Column) -> Column:
     """What is wrong with a call's arguments, in order; empty if nothing is.
 
-    ``types`` maps the tool's parameters to their types (null: no such tool),
-    ``required`` lists those that must be given.
+    ``types`` maps the tool's parameters to their type and allowed values, as
+    text (null: any value; no map: no such tool), ``required`` lists those that
+    must be given.
     """
     parsed = F.try_variant_get(F.try_parse_json(arguments), "$", "map<string,variant>")
     given = F.map_keys(parsed)
@@ -33,8 +36,13 @@ def problems(arguments: Column, types: Column, required: Column) -> Column:
 
     def wrong(entry: Column) -> Column:
         kind, wanted = json_type(entry["value"]), F.element_at(types, entry["key"])
-        fits = (kind == wanted) | ((kind == "integer") & (wanted == "number"))
-        return F.when(wanted.isNull(), F.concat(F.lit("unknown "), entry["key"])).when(~fits, F.concat(F.lit("type of "), entry["key"]))
+        fits = (kind == wanted["type"]) | ((kind == "integer") & (wanted["type"] == "number"))
+        allowed = F.array_contains(wanted["allowed"], F.try_variant_get(entry["value"], "$", "string"))
+        return (
+            F.when(wanted.isNull(), F.concat(F.lit("unknown "), entry["key"]))
+            .when(~fits, F.concat(F.lit("type of "), entry["key"]))
+            .when(~allowed, F.concat(F.lit("value of "), entry["key"]))
+        )
 
     mistakes = F.array_compact(F.transform(F.map_entries(parsed), wrong))
     return (
@@ -69,7 +77,8 @@ def linked_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> Data
     ``calls`` has conv_id, turn, call_id, name, arguments (JSON text) and needs
     (ids of calls whose results it uses), ``results`` has conv_id, turn,
     call_id and content, ``tools`` a row for each parameter: name, parameter,
-    type (of JSON Schema) and required.
+    type (of JSON Schema), required and, if only some values are allowed for any
+    parameter, allowed: a list of them as text, or null.
 
     Returns conv_id, call_id, step (ordering by it puts each call behind all
     that it needs; null in a circle), turn, status (answered, unanswered,
@@ -98,9 +107,12 @@ def linked_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> Data
     loose = loose.unionByName(results.where(f"not ({known})").withColumn("n_results", F.lit(1).cast("long")), allowMissingColumns=True)
     linked = linked.withColumn("status", status).unionByName(loose.withColumn("status", F.lit("no id")), allowMissingColumns=True)
 
-    parameters = tools.where("name is not null and parameter is not null").groupBy("name", "parameter").agg(F.min("type").alias("type"), F.max("required").alias("required"))
+    if "allowed" not in tools.columns:
+        tools = tools.withColumn("allowed", F.lit(None).cast("array<string>"))
+    parameters = tools.where("name is not null and parameter is not null").groupBy("name", "parameter")
+    parameters = parameters.agg(F.min("type").alias("type"), F.max("required").alias("required"), F.min("allowed").alias("allowed"))
     schema = parameters.groupBy("name").agg(
-        F.map_from_entries(F.collect_list(F.struct("parameter", "type"))).alias("types"),
+        F.map_from_entries(F.collect_list(F.struct("parameter", F.struct("type", "allowed")))).alias("types"),
         F.collect_list(F.when(F.col("required"), F.col("parameter"))).alias("required"),
     )
     linked = linked.join(schema, "name", "left")
@@ -108,8 +120,8 @@ def linked_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> Data
     # Arguments that are no JSON are kept as a string.
     parsed = F.struct(F.try_parse_json("arguments").alias("arguments"), F.col("call_id").alias("id"), "name")
     plain = F.struct("arguments", F.col("call_id").alias("id"), "name")
-    call_json = F.when(F.try_parse_json("arguments").isNull(), F.to_json(plain)).otherwise(F.to_json(parsed))
-    result_json = F.to_json(F.struct("content", F.col("call_id").alias("id")))
+    call_json = F.when(F.try_parse_json("arguments").isNull(), F.to_json(plain, WITH_NULLS)).otherwise(F.to_json(parsed, WITH_NULLS))
+    result_json = F.to_json(F.struct("content", F.col("call_id").alias("id")), WITH_NULLS)
     return linked.select(
         "conv_id",
         "call_id",

@@ -43,6 +43,18 @@ def test_links_orders_and_validates(spark):
     assert [found[k].status for k in ((1, "x"), (1, "y"), (2, "v"))] == ["answered", "unanswered", "no call"]
 
 
+def test_allowed_values_and_nulls(spark):
+    """Made-up calls: a language that is not on the list, a level that is, one of another type, and an answer without content."""
+    tools = [("say", "to", "string", True, ["en", "fr"]), ("say", "level", "integer", False, ["1", "2"]), ("say", "text", "string", False, None)]
+    arguments = ['{"to": "en", "level": 2, "text": "x"}', '{"to": "de", "level": 3}', '{"to": "fr", "level": "1"}', None]
+    calls = spark.createDataFrame([(1, i, str(i), "say", a, None, None) for i, a in enumerate(arguments)], CALLS)
+    results = spark.createDataFrame([(1, 9, "0", None), (1, 9, "1", "")], RESULTS)
+    rows = linked_calls(calls, results, spark.createDataFrame(tools, TOOLS + ", allowed array<string>")).orderBy("call_id").collect()
+    assert [r.problems for r in rows] == [[], ["value of level", "value of to"], ["type of level"], ["arguments are not a JSON object"]]
+    assert [r.result_json for r in rows] == ['{"content":null,"id":"0"}', '{"content":"","id":"1"}', None, None]
+    assert rows[3].call_json == '{"arguments":null,"id":"3","name":"say"}'
+
+
 def test_empty_tables(spark):
     assert linked(spark, [], []).collect() == []
     assert [r.status for r in linked(spark, [], [(1, 1, "a", "b")]).collect()] == ["no call"]
