@@ -30,7 +30,7 @@ def reservation_events(reservations: DataFrame, flights: DataFrame, tickets: Dat
 
     asked = events(resolved.where(F.col("requested_at").isNotNull()), REQUESTED, "requested_at", "staff_id", "request_id", "outcome")
     ticketed = events(tickets.select(*TICKET_COLUMNS).distinct(), TICKETED, "issued_at", "staff_id", "request_id")
-    named = asked.unionByName(ticketed).join(known.select("reservation_id"), "reservation_id", "left_semi")
+    named = asked.unionByName(ticketed).join(reservations.select("reservation_id"), "reservation_id", "left_semi")
     booked = events(known, RESERVED, "reserved_at").unionByName(events(known.join(departures, "flight_id"), DEPARTED, "departs_at"))
     return booked.unionByName(named)
 

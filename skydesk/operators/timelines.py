@@ -28,14 +28,15 @@ def rank_in_time(rows: DataFrame, key: str, at: str, then: Sequence[Column | str
 
     A row's rank is its place within its block plus the number of the key's
     rows in earlier blocks. ``key`` and ``at`` must not be null. ``rows`` is
-    read twice, so write it first if it is costly.
+    read twice, so write it first if it is costly. Places come before the join,
+    which can then use their order instead of sorting all rows again.
     """
     blocked = rows.withColumn("_block", time_block(at, micros))
     earlier = W.partitionBy(key).orderBy("_block").rowsBetween(W.unboundedPreceding, -1)
     before = blocked.groupBy(key, "_block").agg(F.count(F.lit(1)).alias("_n"))
     before = before.select(key, "_block", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
-    place = F.row_number().over(W.partitionBy(key, "_block").orderBy(at, *then))
-    return blocked.join(before, [key, "_block"]).select(*rows.columns, (F.col("_before") + place).cast("long").alias(name))
+    placed = blocked.withColumn("_place", F.row_number().over(W.partitionBy(key, "_block").orderBy(at, *then)))
+    return placed.join(before, [key, "_block"]).select(*rows.columns, (F.col("_before") + F.col("_place")).cast("long").alias(name))
 
 
 def totals_before(rows: DataFrame, key: str, at: str, then: Sequence[Column | str], sums: dict[str, str] | None = None,

@@ -14,7 +14,7 @@ from skydesk.functions.time import MICROS_PER_HOUR, floor_div
 from skydesk.operators import history, publishing, seats
 from skydesk.operators import issuing as ops
 from skydesk.operators.timelines import close_pairs, latest_before
-from skydesk.sources.sinks import batch_path, new_work_dir, write_batch, write_ticket_batch
+from skydesk.sources.sinks import batch_path, new_work_dir, small_tasks, write_batch, write_ticket_batch
 from skydesk.sources.tables import Tables, load_tables, read_table, table_path
 
 
@@ -75,8 +75,9 @@ def desk_load_by_hour(spark: SparkSession, base_dir: str) -> DataFrame:
 def reservation_history_job(t: Tables, out_dir: str) -> DataFrame:
     """Write every reservation's events in order to ``out_dir/history`` and return them."""
     resolved = ops.resolve_competing_requests(t.ticket_requests, t.staff, t.reservations, t.tickets)
-    events = _written(history.reservation_events(t.reservations, t.flights, t.tickets, resolved), f"{out_dir}/events")
-    return _written(history.number_events(events), f"{out_dir}/history")
+    with small_tasks(t.reservations.sparkSession):
+        events = _written(history.reservation_events(t.reservations, t.flights, t.tickets, resolved), f"{out_dir}/events")
+        return _written(history.number_events(events), f"{out_dir}/history")
 
 
 def reservation_history(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -9,7 +9,10 @@ a folder listing.
 
 from __future__ import annotations
 
+import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +39,33 @@ def new_work_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/skydesk/{job}/{uuid.uuid4().hex}"
 
 
+#: The most that a task reads of files and of shuffled rows inside :func:`small_tasks`.
+SMALL_TASKS = {"spark.sql.files.maxPartitionBytes": "32m", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m"}
+
+
+def _size_in_bytes(size: str) -> int:
+    number, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", size.strip().lower()).groups()
+    return int(number) << 10 * " kmgtp".index(unit or " ")
+
+
+@contextmanager
+def small_tasks(spark: SparkSession) -> Iterator[None]:
+    """Let queries that run inside deal their rows to more and smaller tasks.
+
+    For rows of a few ids and times, which are many times larger in a task's
+    memory than in files and shuffles. Smaller sizes that the session already
+    has are kept, and its own settings are set back afterwards.
+    """
+    before = {name: spark.conf.get(name) for name in SMALL_TASKS}
+    try:
+        for name, size in SMALL_TASKS.items():
+            spark.conf.set(name, min(size, before[name], key=_size_in_bytes))
+        yield
+    finally:
+        for name, size in before.items():
+            spark.conf.set(name, size)
+
+
 def batch_path(path: str, batch_id: int) -> str:
     return f"{path.rstrip('/')}/batch_id={int(batch_id)}"
 

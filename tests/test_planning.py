@@ -17,7 +17,7 @@ from skydesk.operators import issuing as ops
 from skydesk.operators.timelines import close_pairs, latest_before, rank_in_time
 from skydesk.plans import planning
 from skydesk.sources.schemas import DESK_POSTINGS, FLIGHT_SEATS, TICKETS
-from skydesk.sources.sinks import read_ticket_batches
+from skydesk.sources.sinks import SMALL_TASKS, read_ticket_batches
 
 NOON = ts("2024-02-01 12:00:00")
 
@@ -40,6 +40,36 @@ def test_ranks_run_on_over_blocks(spark):
         assert {r.i: r["rank"] for r in found} == expected
 
 
+def test_ranks_sort_the_rows_once(spark):
+    """Joined in the order of their places: one sort of the rows, two for the counts per block."""
+    df = spark.createDataFrame([(1, NOON, 1)], "k long, at timestamp, i long")
+    kept = {name: spark.conf.get(name) for name in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    try:
+        for name, value in zip(kept, ("-1", "false")):
+            spark.conf.set(name, value)
+        plan = rank_in_time(df, "k", "at", ["i"])._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in kept.items():
+            spark.conf.set(name, value)
+    assert plan.count("Sort [") == 3
+
+
+def test_history_is_written_in_small_tasks(spark, scratch, monkeypatch):
+    """Smaller sizes of the session's own stay, and all are set back."""
+    files, shuffled = SMALL_TASKS
+    seen = []
+    written = planning._written
+    monkeypatch.setattr(planning, "_written", lambda df, path: seen.append((spark.conf.get(files), spark.conf.get(shuffled))) or written(df, path))
+    before = spark.conf.get(files), spark.conf.get(shuffled)
+    try:
+        spark.conf.set(shuffled, "300k")
+        planning.reservation_history_job(fixture.tables(spark), scratch)
+        assert seen == [("32m", "300k")] * 2
+        assert (spark.conf.get(files), spark.conf.get(shuffled)) == (before[0], "300k")
+    finally:
+        spark.conf.set(shuffled, before[1])
+
+
 def test_as_of_join_agrees_with_a_search(spark):
     dice = random.Random(3)
     changes = [(dice.choice([None, 1, 1, 1, 2]), dice.choice([None, minutes(60 * dice.randrange(200))]), i, dice.choice([None, f"d{i}"])) for i in range(120)]
